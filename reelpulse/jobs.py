@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.plans import projects
+import datetime as dt
+
+from reelpulse.plans import artists, assets, projects, shots
 from reelpulse.sources.tracker import Tracker
 
 
@@ -64,3 +66,145 @@ def project_timeline_all(spark: SparkSession, root: str) -> DataFrame:
 def project_done_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Timeline bars of all projects by unrounded share done."""
     return projects.project_done_timeline(Tracker(spark, root))
+
+
+# Reference time of the due-date windows and staleness checks of the jobs.
+AS_OF = dt.datetime(2025, 6, 1)
+
+
+def task_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The shared task table with all names (see :func:`reelpulse.plans.snapshot.write_task_fact`)."""
+    from reelpulse.operators.relations import task_fact as build
+
+    return build(Tracker(spark, root))
+
+
+def shot_data(spark: SparkSession, root: str) -> DataFrame:
+    """Shot workload report."""
+    return shots.shot_data(Tracker(spark, root))
+
+
+def shot_details(spark: SparkSession, root: str) -> DataFrame:
+    """Shot detail report."""
+    return shots.shot_details(Tracker(spark, root))
+
+
+def project_details(spark: SparkSession, root: str) -> DataFrame:
+    """Project details report (shot groups, unsorted)."""
+    return shots.project_details(Tracker(spark, root))
+
+
+def due_now(spark: SparkSession, root: str) -> DataFrame:
+    """Shot groups due within two weeks of the reference time."""
+    return shots.due_now(Tracker(spark, root), AS_OF)
+
+
+def due_last_week(spark: SparkSession, root: str) -> DataFrame:
+    """Shot groups due two weeks or more ago, or started since."""
+    return shots.due_last_week(Tracker(spark, root), AS_OF)
+
+
+def due_reset(spark: SparkSession, root: str) -> DataFrame:
+    """All shot groups (the reset window)."""
+    return shots.due_reset(Tracker(spark, root))
+
+
+def facet_filtered_shots(spark: SparkSession, root: str) -> DataFrame:
+    """Shot groups of the busiest project in Animation or without department."""
+    return shots.facet_filtered_shots(Tracker(spark, root), departments=["Animation", None], task_statuses=[])
+
+
+def facet_options(spark: SparkSession, root: str) -> DataFrame:
+    """Facet choices of the shot report."""
+    return shots.shot_facet_options(Tracker(spark, root))
+
+
+def episode_options_for_project(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes left after choosing the project with most tasks and Animation (or no department)."""
+    t = Tracker(spark, root)
+    return shots.episode_options_for_project(t, projects.busiest_project_name(t), ["Animation", None])
+
+
+def grid_number_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Shot groups with at least 3 tasks, a retake and frames."""
+    return shots.grid_number_filter(Tracker(spark, root))
+
+
+def shot_page(spark: SparkSession, root: str) -> DataFrame:
+    """Third page of 20 shot-detail rows, by task count."""
+    return shots.shot_page(Tracker(spark, root), number=3, size=20)
+
+
+def project_details_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rollup of the project details report."""
+    return shots.project_details_timeline(Tracker(spark, root))
+
+
+def shot_details_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rollup of the shot details report for Animation and Lighting."""
+    return shots.shot_details_timeline(Tracker(spark, root), ["Animation", "Lighting"])
+
+
+def asset_data(spark: SparkSession, root: str) -> DataFrame:
+    """Asset workload report."""
+    return assets.asset_data(Tracker(spark, root))
+
+
+def due_next_week(spark: SparkSession, root: str) -> DataFrame:
+    """Asset groups due by two weeks after the reference time."""
+    return assets.due_next_week(Tracker(spark, root), AS_OF)
+
+
+def grid_text_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Asset groups whose name contains 'lantern', any case."""
+    return assets.grid_text_filter(Tracker(spark, root), "lantern")
+
+
+def artist_data(spark: SparkSession, root: str) -> DataFrame:
+    """Artist workload report."""
+    return artists.artist_data(Tracker(spark, root))
+
+
+def artist_full_names(spark: SparkSession, root: str) -> DataFrame:
+    """Display name of every person."""
+    return artists.artist_full_names(Tracker(spark, root))
+
+
+def task_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Episode and task path of every task."""
+    return artists.task_paths(Tracker(spark, root))
+
+
+def artist_time_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Time range of the artist chart."""
+    return artists.artist_time_extent(Tracker(spark, root))
+
+
+def artist_planned_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Planned-date rollup of artists' tasks due within two weeks of the reference time."""
+    return artists.artist_planned_timeline(Tracker(spark, root), AS_OF)
+
+
+def artist_actual_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Actual-date bars of artists' tasks with the overall range."""
+    return artists.artist_actual_timeline(Tracker(spark, root))
+
+
+def artist_options_for_project(spark: SparkSession, root: str) -> DataFrame:
+    """Artists left after choosing the project with most tasks and the Modeling department."""
+    t = Tracker(spark, root)
+    return artists.artist_options_for_project(t, projects.busiest_project_name(t), ["Modeling"])
+
+
+def latest_working_file(spark: SparkSession, root: str) -> DataFrame:
+    """Newest work file per task and person."""
+    from reelpulse.operators.relations import latest_working_file as build
+
+    return build(Tracker(spark, root))
+
+
+def latest_output_file(spark: SparkSession, root: str) -> DataFrame:
+    """Newest output per entity, person and task type."""
+    from reelpulse.operators.relations import latest_output_file as build
+
+    return build(Tracker(spark, root))

@@ -18,6 +18,15 @@ WINDOW_DAYS = 14
 DUE_WINDOWS = ("now", "next_week", "last_week", "reset")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal without time zone.
+
+    Built from its text, so neither the Python process's zone nor the
+    session's zone moves it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def choice(column: str, values: Iterable[object] | None) -> Column | None:
     """Predicate for one multi-select facet; None when nothing is chosen.
 
@@ -62,14 +71,13 @@ def due_window(
     first three windows.
     """
     span = dt.timedelta(days=WINDOW_DAYS)
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     if window == "now":
-        hi = F.lit(as_of + span).cast("timestamp_ntz")
-        return df.where(F.col(due).between(at, hi))
+        return df.where(F.col(due).between(at, ntz_literal(as_of + span)))
     if window == "next_week":
-        return df.where(F.col(due) <= F.lit(as_of + span).cast("timestamp_ntz"))
+        return df.where(F.col(due) <= ntz_literal(as_of + span))
     if window == "last_week":
-        t = F.lit(as_of - span).cast("timestamp_ntz")
+        t = ntz_literal(as_of - span)
         return df.where((F.col(due) <= t) | (F.col(start) >= t))
     return df
 

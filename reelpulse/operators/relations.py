@@ -36,8 +36,8 @@ def projects(t: Tracker) -> DataFrame:
         F.col("name").alias("project"),
         F.col("code").alias("project_code"),
         "project_status_id",
-        "start_date",
-        "end_date",
+        F.col("start_date").alias("project_start_date"),
+        F.col("end_date").alias("project_end_date"),
     ).join(status, "project_status_id")
 
 
@@ -68,15 +68,10 @@ def task_types(t: Tracker) -> DataFrame:
     )
 
 
-def entity_tree(t: Tracker) -> DataFrame:
-    """Every entity whose type exists, with its parent (scene) and grandparent (episode).
-
-    ``parent_*`` and ``episode_id`` / ``grandparent_name`` are null above the
-    three-level tree. Both self-joins are left joins with the null parents
-    spread over many partitions (see :func:`left_join_spread_nulls`).
-    """
+def entities(t: Tracker, require_type: bool = True) -> DataFrame:
+    """Entities with their type name; with ``require_type`` an entity whose type is missing is dropped."""
     etype = t.entity_type.select(F.col("id").alias("entity_type_id"), F.col("name").alias("entity_type"))
-    entity = t.entity.select(
+    return t.entity.select(
         F.col("id").alias("entity_id"),
         F.col("name").alias("entity_name"),
         "parent_id",
@@ -84,7 +79,17 @@ def entity_tree(t: Tracker) -> DataFrame:
         F.col("project_id").alias("entity_project_id"),
         "nb_frames",
         "canceled",
-    ).join(etype, "entity_type_id")
+    ).join(etype, "entity_type_id", "inner" if require_type else "left")
+
+
+def entity_tree(t: Tracker, require_type: bool = True) -> DataFrame:
+    """Entities (see :func:`entities`) with their parent (scene) and grandparent (episode).
+
+    ``parent_*`` and ``episode_id`` / ``grandparent_name`` are null above the
+    three-level tree. Both self-joins are left joins with the null parents
+    spread over many partitions (see :func:`left_join_spread_nulls`).
+    """
+    entity = entities(t, require_type)
     parent = t.entity.select(
         F.col("id").alias("parent_entity_id"),
         F.col("name").alias("parent_name"),
@@ -122,19 +127,22 @@ def task_columns(t: Tracker) -> DataFrame:
     )
 
 
-def task_star(t: Tracker, tasks: DataFrame | None = None) -> DataFrame:
-    """Tasks joined to their project (+status), task status, task type (+department), entity tree.
+def task_star(t: Tracker, tasks: DataFrame | None = None, with_tree: bool = True) -> DataFrame:
+    """Tasks joined to their project (+status), task status, task type (+department) and entity.
 
     Inner joins throughout except the department; the lookups are joined
     first, so that filters on their names cut the task rows before the one
-    shuffle join with the entity tree.
+    shuffle join with the entity side. ``with_tree`` adds the parent and
+    grandparent names (two more joins on the entity table, skipped when a
+    report does not need them).
     """
     tasks = task_columns(t) if tasks is None else tasks
+    entity_side = entity_tree(t) if with_tree else entities(t)
     return (
         tasks.join(projects(t), "project_id")
         .join(task_statuses(t), "task_status_id")
         .join(task_types(t), "task_type_id")
-        .join(entity_tree(t), "entity_id")
+        .join(entity_side, "entity_id")
     )
 
 
