@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from reelpulse.plans import artists, assets, projects, shots
+from reelpulse.plans import artists, assets, comments, projects, shots
 from reelpulse.sources.tracker import Tracker
 
 
@@ -208,3 +208,33 @@ def latest_output_file(spark: SparkSession, root: str) -> DataFrame:
     from reelpulse.operators.relations import latest_output_file as build
 
     return build(Tracker(spark, root))
+
+
+def task_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Comment log of shot tasks in open projects."""
+    return comments.task_comments(Tracker(spark, root))
+
+
+def task_comment_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rollup of the comment log."""
+    return comments.task_comment_timeline(Tracker(spark, root))
+
+
+def artist_tag_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Artist tag position in every comment."""
+    return comments.artist_tag_positions(Tracker(spark, root))
+
+
+def comment_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Review activity per project and day."""
+    return comments.comment_activity_daily(Tracker(spark, root))
+
+
+def top_commenters(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most active comment authors."""
+    return comments.top_commenters(Tracker(spark, root))
+
+
+def approx_comment_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of comment length per task type."""
+    return comments.approx_comment_length_quantiles(Tracker(spark, root))
