@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from reelpulse.plans import artists, assets, comments, projects, shots
+from reelpulse.plans import artists, assets, comments, insights, projects, shots
 from reelpulse.sources.tracker import Tracker
 
 
@@ -238,3 +238,48 @@ def top_commenters(spark: SparkSession, root: str) -> DataFrame:
 def approx_comment_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of comment length per task type."""
     return comments.approx_comment_length_quantiles(Tracker(spark, root))
+
+
+def task_schedule_status(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule state of every task."""
+    return insights.task_schedule_status(Tracker(spark, root))
+
+
+def project_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Open project tasks per schedule state."""
+    return insights.project_status_breakdown(Tracker(spark, root))
+
+
+def artist_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Open tasks, estimated days and red tasks per artist."""
+    return insights.artist_workload(Tracker(spark, root))
+
+
+def department_due_load(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks and estimated days due per department and day."""
+    return insights.department_due_load(Tracker(spark, root))
+
+
+def late_task_list(spark: SparkSession, root: str) -> DataFrame:
+    """Red-flagged open tasks with their artists."""
+    return insights.late_task_list(Tracker(spark, root))
+
+
+def retake_top_shots(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty shots with most retakes."""
+    return insights.retake_top_shots(Tracker(spark, root))
+
+
+def stale_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Work-in-progress tasks whose files have not moved for thirty days before the reference time."""
+    return insights.stale_tasks(Tracker(spark, root), AS_OF)
+
+
+def project_department_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Completion percent of open projects per department."""
+    return insights.project_department_progress(Tracker(spark, root))
+
+
+def approx_distinct_assignees(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct assigned people per project."""
+    return insights.approx_distinct_assignees(Tracker(spark, root))
