@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
+import hashlib
 
-from reelpulse.plans import artists, assets, comments, insights, projects, shots
+from reelpulse.plans import artists, assets, comments, export, insights, projects, quality, shots
+from reelpulse.session import checkpoint_dir
+from reelpulse.sources.schema import TASK_COMMENT
+from reelpulse.sources.snapshot import write_snapshot, write_table
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.tracker import Tracker
 
 
@@ -72,11 +77,23 @@ def project_done_timeline(spark: SparkSession, root: str) -> DataFrame:
 AS_OF = dt.datetime(2025, 6, 1)
 
 
+def work_folder(spark: SparkSession, root: str, job: str) -> str:
+    """Durable output folder of one job over one tracker folder, under the shared checkpoint folder."""
+    tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/reelpulse/{job}/{tag}"
+
+
 def task_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The shared task table with all names (see :func:`reelpulse.plans.snapshot.write_task_fact`)."""
+    """Write the shared task table partitioned by project and return it read back.
+
+    The write does not repartition by project, so the hot project's rows are
+    written by every task that holds some of them, never funnelled into one.
+    """
+    from reelpulse.operators.relations import TASK_FACT_COLUMNS
     from reelpulse.operators.relations import task_fact as build
 
-    return build(Tracker(spark, root))
+    path = work_folder(spark, root, "task_fact")
+    return write_table(build(Tracker(spark, root)), path, ["project_id"]).select(*TASK_FACT_COLUMNS)
 
 
 def shot_data(spark: SparkSession, root: str) -> DataFrame:
@@ -283,3 +300,50 @@ def project_department_progress(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_assignees(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct assigned people per project."""
     return insights.approx_distinct_assignees(Tracker(spark, root))
+
+
+def task_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Broken task references; the flagged task rows are written to a quarantine table."""
+    t = Tracker(spark, root)
+    problems = quality.task_reference_problems(t)
+    quarantine = work_folder(spark, root, "task_quarantine")
+    quality.flagged_tasks(t, problems).write.mode("overwrite").parquet(quarantine)
+    return problems
+
+
+def comment_orphan_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Latest versions of comments on missing tasks, written to and read back from a quarantine table."""
+    path = work_folder(spark, root, "comment_quarantine")
+    return write_table(quality.orphan_comments(Tracker(spark, root)), path)
+
+
+def entity_ancestry(spark: SparkSession, root: str) -> DataFrame:
+    """Root, depth, dangling and cycle flags of every entity."""
+    checkpoint_dir(spark)
+    return quality.entity_ancestry(Tracker(spark, root))
+
+
+def tracker_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and snapshot all tracker tables; rows read and kept per table."""
+    return write_snapshot(spark, root, work_folder(spark, root, "snapshot"))
+
+
+def comment_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the comment extract into the persistent comment table and return the table."""
+    table = VersionedTable(spark, work_folder(spark, root, "comments"), TASK_COMMENT)
+    extract = Tracker(spark, root).task_comment
+    comments.upsert_comments(table, extract, batch_id=f"extract:{root.rstrip('/')}")
+    return table.read()
+
+
+def report_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the five main reports as JSON records per project; records written per report and project."""
+    t = Tracker(spark, root)
+    reports = {
+        "project_summary": projects.project_summary(t),
+        "shot_data": shots.shot_groups(t),
+        "asset_data": assets.asset_groups(t),
+        "artist_data": artists.artist_report(t),
+        "task_comments": comments.task_comments(t),
+    }
+    return export.export_reports(reports, work_folder(spark, root, "export"))

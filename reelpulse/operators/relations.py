@@ -247,12 +247,17 @@ def latest_output_file(t: Tracker) -> DataFrame:
     )
 
 
-def latest_comments(t: Tracker, comments: DataFrame | None = None) -> DataFrame:
+def latest_versions(comments: DataFrame) -> DataFrame:
     """Each comment id in its latest version (largest updated_at; exact repeats collapse).
 
     Rows equal in id and updated_at are copies, so any of them may stand for
-    the version.
+    the version. ``row_number() = 1`` lets Spark keep one row per id and
+    partition before the shuffle on the id.
     """
-    comments = t.task_comment if comments is None else comments
     w = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
     return comments.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_comments(t: Tracker) -> DataFrame:
+    """The comment extract of a tracker reduced to the latest version of each id."""
+    return latest_versions(t.task_comment)

@@ -16,6 +16,7 @@ from reelpulse.operators.relations import (
     OPEN_PROJECT_STATUS,
     in_shot_tree,
     latest_comments,
+    latest_versions,
     people,
     task_star,
 )
@@ -152,6 +153,26 @@ def approx_comment_length_quantiles(t: Tracker, accuracy: int = 10_000) -> DataF
     )
 
 
+def merge_comments(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Comment table after merging a batch: new ids inserted, a row replaced only by a newer version.
+
+    Merging is the latest version over the union, so it is order-free and a
+    replayed batch changes nothing.
+    """
+    return latest_versions(existing.unionByName(batch.select(*existing.columns)))
+
+
+def upsert_comments(table, batch: DataFrame, batch_id: str) -> bool:
+    """Merge ``batch`` into a :class:`reelpulse.sources.versioned.VersionedTable` of comments.
+
+    The new version is committed only once per ``batch_id``; False when the
+    batch was applied before.
+    """
+    if table.has_batch(batch_id):
+        return False
+    return table.commit(merge_comments(table.read(), batch), batch_id)
+
+
 # DuckDB statement of the latest comment versions.
 LATEST_COMMENTS_SQL = """
 select * from task_comment

@@ -27,13 +27,17 @@ def build_session(master: str | None = None, app_name: str = "reelpulse", **conf
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for durable intermediate tables, stream checkpoints and snapshots.
 
-    Jobs keep their durable intermediate tables and stream checkpoints under
-    it. It must be set on the session (a cluster-wide file system, never a
-    machine-local folder).
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Where
+    that is unset, a ``_reelpulse`` folder under the session's warehouse
+    (``spark.sql.warehouse.dir``, shared by design) is used and registered as
+    the checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_reelpulse"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value.rstrip("/") + "/rdd")
     return value.rstrip("/")
