@@ -15,9 +15,7 @@ import hashlib
 
 from reelpulse.plans import artists, assets, comments, export, insights, projects, quality, shots
 from reelpulse.session import checkpoint_dir
-from reelpulse.sources.schema import TASK_COMMENT
 from reelpulse.sources.snapshot import write_snapshot, write_table
-from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.tracker import Tracker
 
 
@@ -330,9 +328,8 @@ def tracker_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the comment extract into the persistent comment table and return the table."""
-    table = VersionedTable(spark, work_folder(spark, root, "comments"), TASK_COMMENT)
-    extract = Tracker(spark, root).task_comment
-    comments.upsert_comments(table, extract, batch_id=f"extract:{root.rstrip('/')}")
+    table = comments.comment_table(spark, work_folder(spark, root, "comment_table"))
+    comments.upsert_comments(table, Tracker(spark, root).task_comment, batch_number=0)
     return table.read()
 
 
@@ -347,3 +344,53 @@ def report_export(spark: SparkSession, root: str) -> DataFrame:
         "task_comments": comments.task_comments(t),
     }
     return export.export_reports(reports, work_folder(spark, root, "export"))
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def comment_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the comment extract into the comment table (all available input), return the table."""
+    from reelpulse.streaming import jobs as streaming
+    from reelpulse.sources.tracker import stream_path
+
+    base = work_folder(spark, root, "comment_stream")
+    _run_to_end(
+        streaming.comment_upsert_stream(
+            spark, stream_path(root, "task_comment"), f"{base}/table", f"{base}/checkpoint", available_now=True
+        )
+    )
+    return comments.comment_table(spark, f"{base}/table").read()
+
+
+def comment_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream comments into daily per-type counts (all available input), return the counts."""
+    from reelpulse.streaming import jobs as streaming
+    from reelpulse.sources.tracker import stream_path
+
+    base = work_folder(spark, root, "comment_daily_stream")
+    _run_to_end(
+        streaming.daily_comment_counts_stream(
+            spark, stream_path(root, "task_comment"), Tracker(spark, root), f"{base}/table", f"{base}/checkpoint",
+            available_now=True,
+        )
+    )
+    return streaming.daily_comment_counts(spark, f"{base}/table")
+
+
+def task_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the task extract into task counts per project and status, return the counts."""
+    from reelpulse.streaming import jobs as streaming
+    from reelpulse.sources.tracker import stream_path
+
+    base = work_folder(spark, root, "task_status_stream")
+    _run_to_end(
+        streaming.task_status_counts_stream(
+            spark, stream_path(root, "task"), Tracker(spark, root), f"{base}/table", f"{base}/checkpoint",
+            available_now=True,
+        )
+    )
+    return streaming.status_counts_table(spark, f"{base}/table").read()

@@ -21,6 +21,8 @@ from reelpulse.operators.relations import (
     task_star,
 )
 from reelpulse.operators.rollup import daily_rollup
+from reelpulse.sources.batched import KeyedBatchTable
+from reelpulse.sources.schema import TASK_COMMENT
 from reelpulse.sources.tracker import Tracker
 
 TASK_COMMENTS_COLUMNS = [
@@ -153,24 +155,20 @@ def approx_comment_length_quantiles(t: Tracker, accuracy: int = 10_000) -> DataF
     )
 
 
-def merge_comments(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Comment table after merging a batch: new ids inserted, a row replaced only by a newer version.
-
-    Merging is the latest version over the union, so it is order-free and a
-    replayed batch changes nothing.
-    """
-    return latest_versions(existing.unionByName(batch.select(*existing.columns)))
+def comment_table(spark, root: str) -> KeyedBatchTable:
+    """The persistent comment table under ``root``: one row per id, its newest version."""
+    return KeyedBatchTable(spark, root, TASK_COMMENT, keys=["id"], order=[F.col("updated_at").desc()])
 
 
-def upsert_comments(table, batch: DataFrame, batch_id: str) -> bool:
-    """Merge ``batch`` into a :class:`reelpulse.sources.versioned.VersionedTable` of comments.
+def upsert_comments(table: KeyedBatchTable, batch: DataFrame, batch_number: int) -> None:
+    """Merge a batch of comment rows into the comment table.
 
-    The new version is committed only once per ``batch_id``; False when the
-    batch was applied before.
+    New ids are inserted and a stored row is replaced only by a strictly newer
+    version; the result does not depend on batch order, and writing the same
+    batch number again changes nothing. The batch is reduced to its own
+    latest versions first, so repeats are not stored.
     """
-    if table.has_batch(batch_id):
-        return False
-    return table.commit(merge_comments(table.read(), batch), batch_id)
+    table.write_batch(latest_versions(batch), batch_number)
 
 
 # DuckDB statement of the latest comment versions.
@@ -241,3 +239,11 @@ select r.rank, r.person_id,
 from ranked r left join person pe on pe.id = r.person_id
 where r.rank <= 10
 """
+
+COMMENT_DAILY_COUNTS_SQL = """
+with first as (select * from task_comment qualify row_number() over (partition by id order by updated_at) = 1)
+select tt.name as task_type, cast(c.created_at as date) as day, count(distinct c.id) as comments,
+       count(distinct c.person_id) as authors
+from first c join task t on t.id = c.object_id join task_type tt on tt.id = t.task_type_id
+group by all
+"""

@@ -287,3 +287,9 @@ left join task_status s on s.id = t.task_status_id
 where ps.name = 'Open'
 group by all
 """
+
+TASK_STATUS_COUNTS_SQL = """
+select t.project_id, s.name as task_status, count(distinct t.id) as tasks
+from task t left join task_status s on s.id = t.task_status_id
+group by all
+"""

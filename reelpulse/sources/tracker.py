@@ -23,6 +23,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of one table for a file stream source.
+
+    A one-match glob (``[t]ask.parquet``), because the file source wants a
+    folder or a pattern and a table may be stored as a single file.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     # Nullability is not part of the contract of a stored table; names and types are.
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
@@ -61,11 +70,18 @@ class Tracker:
     twice share one scan definition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        strict: bool = False,
+        overrides: dict[str, DataFrame] | None = None,
+    ):
+        """``overrides`` replaces some tables by given DataFrames (e.g. an extract cut at a time)."""
         self.spark = spark
         self.root = root
         self.strict = strict
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in TRACKER_SCHEMAS:
