@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Folder name of the project partition inside a report folder.
 PROJECT_FOLDER = "project_folder"
@@ -33,7 +33,7 @@ def export_report(df: DataFrame, out_root: str, report: str) -> DataFrame:
         .partitionBy(PROJECT_FOLDER)
         .json(path)
     )
-    schema = df.schema.add(StructField(PROJECT_FOLDER, StringType()))
+    schema = StructType(df.schema.fields + [StructField(PROJECT_FOLDER, StringType())])
     return df.sparkSession.read.schema(schema).option("basePath", path).json(path)
 
 

@@ -88,3 +88,14 @@ def assert_same_rows(df: DataFrame, sql: str, root: str, ordered: bool = False)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+
+
+def tracker_of(spark: SparkSession, tables: dict[str, list[tuple]]):
+    """A Tracker over hand-made rows; tables not given are empty."""
+    from reelpulse.sources.tracker import Tracker
+
+    frames = {
+        name: spark.createDataFrame(tables.get(name, []), schema)
+        for name, schema in TRACKER_SCHEMAS.items()
+    }
+    return Tracker(spark, "/nonexistent", overrides=frames)
