@@ -58,9 +58,12 @@ def task_comments(t: Tracker) -> DataFrame:
         F.col("text").alias("comment_text"),
         F.col("data").alias("comment_data"),
         F.col("checklist").alias("comment_checklist"),
-        F.explode_outer(F.col("previews")).alias("preview_file_id"),
+        "previews",
+    )
+    # One row per preview file only after the join has dropped comments of other tasks.
+    rows = comments.join(commented_shot_tasks(t), "task_id").withColumn(
+        "preview_file_id", F.explode_outer(F.col("previews"))
     )
-    rows = comments.join(commented_shot_tasks(t), "task_id")
     return rows.select(
         "project",
         "department",

@@ -22,6 +22,7 @@ from reelpulse.functions.columns import (
     status_description,
 )
 from reelpulse.operators.filters import ntz_literal
+from reelpulse.operators.joins import left_join_spread_nulls
 from reelpulse.operators.relations import (
     OMIT_STATUS,
     OPEN_PROJECT_STATUS,
@@ -119,7 +120,8 @@ def late_task_list(t: Tracker) -> DataFrame:
         .join(task_types(t).select("task_type_id", "task_type"), "task_type_id")
     )
     listed = red.withColumn("person_id", F.explode_outer(F.array_distinct(F.col("assignees"))))
-    named = listed.join(people(t), "person_id", "left")
+    persons = people(t).withColumnRenamed("person_id", "pid")
+    named = left_join_spread_nulls(listed, persons, "person_id", "pid", "task_id")
     return named.groupBy("task_id", "project", "task_type", "status_description").agg(
         F.array_join(F.array_sort(F.collect_set("artist")), ", ").alias("artists")
     )
