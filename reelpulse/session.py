@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalesces small shuffle
 # partitions, splits skewed join partitions, switches to broadcast when a side
-# turns out small), ANSI semantics, and no web UI.
+# turns out small), ANSI semantics, and no web UI. Python call-site capture
+# for error messages is switched off: it inspects the stack on every Column
+# built and multiplies the time to define a report.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
