@@ -84,8 +84,8 @@ def work_folder(spark: SparkSession, root: str, job: str) -> str:
 def task_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write the shared task table partitioned by project and return it read back.
 
-    The write does not repartition by project, so the hot project's rows are
-    written by every task that holds some of them, never funnelled into one.
+    The rows are rebalanced on project before the write, so each folder gets
+    few files, and the hot project is split over several writers.
     """
     from reelpulse.operators.relations import TASK_FACT_COLUMNS
     from reelpulse.operators.relations import task_fact as build

@@ -28,6 +28,7 @@ def export_report(df: DataFrame, out_root: str, report: str) -> DataFrame:
     path = f"{out_root.rstrip('/')}/report={report}"
     (
         df.withColumn(PROJECT_FOLDER, F.col("project"))
+        .hint("rebalance", PROJECT_FOLDER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PROJECT_FOLDER)

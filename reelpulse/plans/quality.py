@@ -120,7 +120,9 @@ def entity_ancestry(t: Tracker) -> DataFrame:
         ),
         0,
     )
-    children = linked.where(F.col("parent_exists")).select("entity_id", "parent_id")
+    # Every level joins on parent_id: shuffle the parent links once and keep them.
+    children = linked.where(F.col("parent_exists")).select("entity_id", "parent_id").repartition("parent_id")
+    children = _settle(children, 0)
     levels = [level]
     depth = 0
     while not level.isEmpty():

@@ -75,7 +75,15 @@ def latest_snapshot(spark: SparkSession, snapshot_root: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table (optionally partitioned) and return it read back."""
+    """Overwrite a Parquet table (optionally partitioned) and return it read back.
+
+    A partitioned write first rebalances the rows on the partition columns:
+    each output task then holds one or few partition values (few files per
+    folder), and adaptive execution splits a hot value (the big project)
+    over several tasks instead of funnelling it into one.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
