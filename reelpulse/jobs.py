@@ -394,3 +394,18 @@ def task_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return streaming.status_counts_table(spark, f"{base}/table").read()
+
+
+def project_schedule_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks and estimated days per open project and schedule colour."""
+    return insights.project_schedule_summary(Tracker(spark, root))
+
+
+def artist_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated days per artist and day, each task spread from start to due."""
+    return insights.artist_daily_load(Tracker(spark, root))
+
+
+def shot_frame_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Shots and frames done per open project and episode."""
+    return insights.shot_frame_progress(Tracker(spark, root))

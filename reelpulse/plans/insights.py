@@ -295,3 +295,111 @@ select t.project_id, s.name as task_status, count(distinct t.id) as tasks
 from task t left join task_status s on s.id = t.task_status_id
 group by all
 """
+
+
+def project_schedule_summary(t: Tracker) -> DataFrame:
+    """Per open project and schedule colour: tasks and estimated days (home-page traffic light)."""
+    return open_scheduled_tasks(t).groupBy("project_id", "project", "calc_status_color").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.coalesce(F.sum(estimate_days("estimation")), F.lit(0.0)).alias("estimate_days"),
+    )
+
+
+def artist_daily_load(t: Tracker) -> DataFrame:
+    """Per artist and calendar day: estimated days of assigned open tasks, spread over their span.
+
+    Each task's estimate is split evenly over the calendar days from its
+    start day to its due day (both included); tasks without both dates, or
+    due before they start, are left out. The explode is bounded by each
+    task's own span, and the per-(person, day) sums aggregate map-side, so a
+    heavily assigned person costs one row per partition and day.
+    """
+    rows = (
+        open_scheduled_tasks(t)
+        .where(F.col("start_date").isNotNull() & F.col("due_date").isNotNull())
+        .withColumns({"first_day": F.col("start_date").cast("date"), "last_day": F.col("due_date").cast("date")})
+        .where(F.col("last_day") >= F.col("first_day"))
+    )
+    pairs = assignee_pairs(rows, t)
+    span = F.datediff("last_day", "first_day") + 1
+    spread = pairs.select(
+        "person_id",
+        "artist",
+        F.explode(F.sequence("first_day", "last_day")).alias("day"),
+        (F.coalesce(estimate_days("estimation"), F.lit(0.0)) / span).alias("share"),
+    )
+    return spread.groupBy("person_id", "artist", "day").agg(
+        F.count(F.lit(1)).alias("tasks"), F.sum("share").alias("estimate_days")
+    )
+
+
+def shot_frame_progress(t: Tracker) -> DataFrame:
+    """Per open project and episode: shots and frames, and those whose tasks are all done.
+
+    Shots are non-canceled 'Shot' entities under a scene under an episode
+    with at least one task of a known status; 'Omit' tasks are ignored. A
+    shot is done when every remaining task's status is done. Frames of the
+    'sh000' placeholder count 0.
+    """
+    from reelpulse.operators.relations import in_shot_tree, open_work, task_star
+    from reelpulse.plans.shots import PLACEHOLDER_SHOT
+
+    rows = in_shot_tree(open_work(task_star(t))).where(F.col("entity_type") == SHOT_TYPE)
+    frames = F.when(F.col("entity_name") == PLACEHOLDER_SHOT, F.lit(0)).otherwise(F.coalesce("nb_frames", F.lit(0)))
+    per_shot = rows.groupBy("project_id", "project", "episode_id", F.col("grandparent_name").alias("episode"), "entity_id").agg(
+        F.first(frames).alias("frames"), F.bool_and("is_done").alias("done")
+    )
+    return per_shot.groupBy("project_id", "project", "episode_id", "episode").agg(
+        F.count(F.lit(1)).alias("shots"),
+        F.count_if("done").alias("done_shots"),
+        F.sum("frames").cast("bigint").alias("frames"),
+        F.coalesce(F.sum(F.when(F.col("done"), F.col("frames"))), F.lit(0)).cast("bigint").alias("done_frames"),
+    )
+
+
+PROJECT_SCHEDULE_SUMMARY_SQL = f"""
+select project_id, project, calc_status_color, count(*) as tasks,
+       coalesce(sum(estimation / 60.0 / 8.0), 0)::double as estimate_days
+from ({OPEN_SCHEDULED_TASKS_SQL})
+group by all
+"""
+
+ARTIST_DAILY_LOAD_SQL = f"""
+with pairs as (
+  select o.*, pe.id as person_id,
+         coalesce(pe.first_name, '') || case when pe.first_name is not null and pe.last_name is not null
+           then ' ' else '' end || coalesce(pe.last_name, '') as artist,
+         cast(o.start_date as date) as first_day, cast(o.due_date as date) as last_day
+  from (select *, unnest(list_distinct(assignees)) as pid from ({OPEN_SCHEDULED_TASKS_SQL})) o
+  join person pe on pe.id = o.pid
+  where o.start_date is not null and o.due_date is not null and cast(o.due_date as date) >= cast(o.start_date as date)
+)
+select person_id, artist, cast(d.day as date) as day, count(*) as tasks,
+       sum(coalesce(estimation / 60.0 / 8.0, 0) / (date_diff('day', first_day, last_day) + 1)) as estimate_days
+from pairs, unnest(generate_series(first_day, last_day, interval 1 day)) as d(day)
+group by all
+"""
+
+SHOT_FRAME_PROGRESS_SQL = """
+with rows as (
+  select p.id as project_id, p.name as project, ep.id as episode_id, ep.name as episode, sh.id as entity_id,
+         case when sh.name = 'sh000' then 0 else coalesce(sh.nb_frames, 0) end as frames, ts.is_done
+  from task t
+  join entity sh on sh.id = t.entity_id
+  join entity sc on sc.id = sh.parent_id
+  join entity ep on ep.id = sc.parent_id
+  join project p on p.id = t.project_id
+  join project_status ps on ps.id = p.project_status_id
+  join entity_type et on et.id = sh.entity_type_id
+  join task_status ts on ts.id = t.task_status_id
+  join task_type tt on tt.id = t.task_type_id
+  where ps.name = 'Open' and sh.canceled = false and ts.name <> 'Omit' and et.name = 'Shot'
+),
+per_shot as (
+  select project_id, project, episode_id, episode, entity_id, any_value(frames) as frames, bool_and(is_done) as done
+  from rows group by all
+)
+select project_id, project, episode_id, episode, count(*) as shots, count(*) filter (where done) as done_shots,
+       sum(frames)::bigint as frames, coalesce(sum(frames) filter (where done), 0)::bigint as done_frames
+from per_shot group by all
+"""

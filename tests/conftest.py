@@ -54,7 +54,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return int(v) if v.is_integer() else round(v, 6)
+        return int(v) if v.is_integer() else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
@@ -65,7 +65,15 @@ def _norm(v):
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
@@ -87,7 +95,7 @@ def assert_same_rows(df: DataFrame, sql: str, root: str, ordered: bool = False)
         got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
 
 
 def tracker_of(spark: SparkSession, tables: dict[str, list[tuple]]):
