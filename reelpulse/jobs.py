@@ -8,15 +8,17 @@ benchmark write).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 import hashlib
 
+from pyspark.sql import DataFrame, SparkSession
+
+from reelpulse.operators import relations
 from reelpulse.plans import artists, assets, comments, export, insights, projects, quality, shots
 from reelpulse.session import checkpoint_dir
 from reelpulse.sources.snapshot import write_snapshot, write_table
-from reelpulse.sources.tracker import Tracker
+from reelpulse.sources.tracker import Tracker, stream_path
+from reelpulse.streaming import jobs as streaming
 
 
 def project_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -87,11 +89,10 @@ def task_fact(spark: SparkSession, root: str) -> DataFrame:
     The rows are rebalanced on project before the write, so each folder gets
     few files, and the hot project is split over several writers.
     """
-    from reelpulse.operators.relations import TASK_FACT_COLUMNS
-    from reelpulse.operators.relations import task_fact as build
-
     path = work_folder(spark, root, "task_fact")
-    return write_table(build(Tracker(spark, root)), path, ["project_id"]).select(*TASK_FACT_COLUMNS)
+    return write_table(relations.task_fact(Tracker(spark, root)), path, ["project_id"]).select(
+        *relations.TASK_FACT_COLUMNS
+    )
 
 
 def shot_data(spark: SparkSession, root: str) -> DataFrame:
@@ -213,16 +214,12 @@ def artist_options_for_project(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_working_file(spark: SparkSession, root: str) -> DataFrame:
     """Newest work file per task and person."""
-    from reelpulse.operators.relations import latest_working_file as build
-
-    return build(Tracker(spark, root))
+    return relations.latest_working_file(Tracker(spark, root))
 
 
 def latest_output_file(spark: SparkSession, root: str) -> DataFrame:
     """Newest output per entity, person and task type."""
-    from reelpulse.operators.relations import latest_output_file as build
-
-    return build(Tracker(spark, root))
+    return relations.latest_output_file(Tracker(spark, root))
 
 
 def task_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -354,9 +351,6 @@ def _run_to_end(query) -> None:
 
 def comment_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the comment extract into the comment table (all available input), return the table."""
-    from reelpulse.streaming import jobs as streaming
-    from reelpulse.sources.tracker import stream_path
-
     base = work_folder(spark, root, "comment_stream")
     _run_to_end(
         streaming.comment_upsert_stream(
@@ -368,9 +362,6 @@ def comment_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream comments into daily per-type counts (all available input), return the counts."""
-    from reelpulse.streaming import jobs as streaming
-    from reelpulse.sources.tracker import stream_path
-
     base = work_folder(spark, root, "comment_daily_stream")
     _run_to_end(
         streaming.daily_comment_counts_stream(
@@ -383,9 +374,6 @@ def comment_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def task_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the task extract into task counts per project and status, return the counts."""
-    from reelpulse.streaming import jobs as streaming
-    from reelpulse.sources.tracker import stream_path
-
     base = work_folder(spark, root, "task_status_stream")
     _run_to_end(
         streaming.task_status_counts_stream(

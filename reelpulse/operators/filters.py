@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 # Length of the due-date windows, in days.
 WINDOW_DAYS = 14
 
-DUE_WINDOWS = ("now", "next_week", "last_week", "reset")
-
-
 def ntz_literal(value: dt.datetime) -> Column:
     """A wall-clock timestamp literal without time zone.
 

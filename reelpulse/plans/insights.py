@@ -29,12 +29,16 @@ from reelpulse.operators.relations import (
     SHOT_TYPE,
     assignee_pairs,
     entities,
+    in_shot_tree,
+    open_work,
     people,
     projects,
     task_columns,
+    task_star,
     task_statuses,
     task_types,
 )
+from reelpulse.plans.shots import PLACEHOLDER_SHOT
 from reelpulse.sources.tracker import Tracker
 
 # Exact task status name of work in progress.
@@ -341,9 +345,6 @@ def shot_frame_progress(t: Tracker) -> DataFrame:
     shot is done when every remaining task's status is done. Frames of the
     'sh000' placeholder count 0.
     """
-    from reelpulse.operators.relations import in_shot_tree, open_work, task_star
-    from reelpulse.plans.shots import PLACEHOLDER_SHOT
-
     rows = in_shot_tree(open_work(task_star(t))).where(F.col("entity_type") == SHOT_TYPE)
     frames = F.when(F.col("entity_name") == PLACEHOLDER_SHOT, F.lit(0)).otherwise(F.coalesce("nb_frames", F.lit(0)))
     per_shot = rows.groupBy("project_id", "project", "episode_id", F.col("grandparent_name").alias("episode"), "entity_id").agg(

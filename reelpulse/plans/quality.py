@@ -10,10 +10,6 @@ from reelpulse.operators.joins import left_join_spread_nulls
 from reelpulse.operators.relations import latest_comments
 from reelpulse.sources.tracker import Tracker
 
-# Problem labels of a task reference check, in the order they are reported.
-TASK_PROBLEMS = ("project", "entity", "task_type", "task_status", "assignee", "project_mismatch")
-
-
 def task_reference_problems(t: Tracker) -> DataFrame:
     """One row per task and broken reference: (task_id, problem, project_id).
 
