@@ -84,15 +84,13 @@ def work_folder(spark: SparkSession, root: str, job: str) -> str:
 
 
 def task_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Write the shared task table partitioned by project and return it read back.
+    """Write the shared task table partitioned by project and return its named columns.
 
-    The rows are rebalanced on project before the write, so each folder gets
-    few files, and the hot project is split over several writers.
+    The written table is the full task star that the shot, asset, artist and
+    comment reports start from (``Tracker(..., shared_tasks=...)``).
     """
     path = work_folder(spark, root, "task_fact")
-    return write_table(relations.task_fact(Tracker(spark, root)), path, ["project_id"]).select(
-        *relations.TASK_FACT_COLUMNS
-    )
+    return relations.write_shared_tasks(Tracker(spark, root), path).select(*relations.TASK_FACT_COLUMNS)
 
 
 def shot_data(spark: SparkSession, root: str) -> DataFrame:

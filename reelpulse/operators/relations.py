@@ -136,6 +136,8 @@ def task_star(t: Tracker, tasks: DataFrame | None = None, with_tree: bool = True
     grandparent names (two more joins on the entity table, skipped when a
     report does not need them).
     """
+    if tasks is None and t.shared_tasks is not None:
+        return t.shared_tasks
     tasks = task_columns(t) if tasks is None else tasks
     entity_side = entity_tree(t) if with_tree else entities(t)
     return (
@@ -195,6 +197,20 @@ def task_fact(t: Tracker) -> DataFrame:
     return task_star(t).select(*TASK_FACT_COLUMNS)
 
 
+def write_shared_tasks(t: Tracker, path: str) -> DataFrame:
+    """Write the task star once, partitioned by project, and return it read back.
+
+    Every report starts from this star; with it written, a report is a scan
+    (pruned to the projects it filters on) and its own aggregation, instead
+    of four joins over the task and entity tables. Rows are rebalanced on
+    the project before the write: few files per project folder, and the hot
+    project spread over several writers.
+    """
+    star = task_star(t)
+    star.hint("rebalance", "project_id").write.mode("overwrite").partitionBy("project_id").parquet(path)
+    return t.spark.read.schema(star.schema).parquet(path)
+
+
 def people(t: Tracker) -> DataFrame:
     """Every person with the display name the reports show."""
     return t.person.select(F.col("id").alias("person_id"), full_name("first_name", "last_name").alias("artist"))
@@ -261,3 +277,23 @@ def latest_versions(comments: DataFrame) -> DataFrame:
 def latest_comments(t: Tracker) -> DataFrame:
     """The comment extract of a tracker reduced to the latest version of each id."""
     return latest_versions(t.task_comment)
+
+
+# DuckDB statement of the shared task table's named columns.
+TASK_FACT_SQL = """
+select t.id as task_id, t.project_id, p.name as project, p.code as project_code, ps.name as project_status,
+       ts.name as task_status, ts.is_done, tt.name as task_type, tt.priority, tt.for_entity,
+       d.name as department, t.entity_id, e.name as entity_name, et.name as entity_type, e.canceled,
+       e.nb_frames, par.name as parent_name, gp.name as grandparent_name, t.estimation, t.duration,
+       t.retake_count, t.start_date, t.due_date, t.real_start_date, t.end_date, t.last_comment_date
+from task t
+join project p on p.id = t.project_id
+join project_status ps on ps.id = p.project_status_id
+join task_status ts on ts.id = t.task_status_id
+join task_type tt on tt.id = t.task_type_id
+left join department d on d.id = tt.department_id
+join entity e on e.id = t.entity_id
+join entity_type et on et.id = e.entity_type_id
+left join entity par on par.id = e.parent_id
+left join entity gp on gp.id = par.parent_id
+"""

@@ -76,11 +76,18 @@ class Tracker:
         root: str,
         strict: bool = False,
         overrides: dict[str, DataFrame] | None = None,
+        shared_tasks: DataFrame | None = None,
     ):
-        """``overrides`` replaces some tables by given DataFrames (e.g. an extract cut at a time)."""
+        """``overrides`` replaces some tables by given DataFrames (e.g. an extract cut at a time).
+
+        ``shared_tasks`` is the task star written once for all reports (see
+        :func:`reelpulse.operators.relations.write_shared_tasks`); reports
+        then read it instead of joining tasks to their names again.
+        """
         self.spark = spark
         self.root = root
         self.strict = strict
+        self.shared_tasks = shared_tasks
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:

@@ -115,3 +115,16 @@ def test_export_reads_back_per_project(spark, scratch_dir):
     name = sorted(want)[0]
     back = spark.read.schema(report.schema).json(f"{scratch_dir}/out/report=project_summary/project_folder={name}")
     assert _sorted(spark_rows(back)) == _sorted(spark_rows(report.where(F.col("project") == name)))
+
+
+def test_reports_on_the_shared_task_table_equal_direct_reports(spark, scratch_dir):
+    from reelpulse.operators.relations import write_shared_tasks
+    from reelpulse.plans import artists, assets, insights
+
+    root = data_dir("sf0.01")
+    direct = Tracker(spark, root)
+    shared = write_shared_tasks(direct, f"{scratch_dir}/star")
+    via = Tracker(spark, root, shared_tasks=shared)
+    for build in (shots.shot_groups, assets.asset_groups, artists.artist_report, comments.task_comments,
+                  insights.shot_frame_progress):
+        assert _sorted(spark_rows(build(via))) == _sorted(spark_rows(build(direct))), build.__name__
