@@ -21,18 +21,18 @@ def left_join_spread_nulls(
 
     A shuffle join hashes every null key to the same partition; in the entity
     tree a quarter of all rows (assets, episodes) have no parent, which would
-    make one task read all of them. Null-key rows get a non-zero salt taken
-    from a hash of ``spread_by`` (deterministic, so a recomputed partition after
-    a lost executor holds the same rows); the right side carries salt 0, so
-    those rows still match nothing and the result equals the plain left join.
+    make one task read all of them. The join key is the pair (key, salt):
+    rows with a null key get a salt from 1 to ``spread`` taken from a hash of
+    ``spread_by`` (deterministic, so a recomputed partition after a lost
+    executor holds the same rows), all other rows salt 0. The pair is one
+    struct on each side, so the optimizer cannot fold the right side's
+    constant salt away and both sides hash on (key, salt). Null-key rows
+    still match nothing, so the result equals the plain left join.
     """
-    salt = "_null_key_salt"
-    salted_left = left.withColumn(
-        salt,
-        F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread)) + 1).otherwise(
-            F.lit(0)
-        ),
+    salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread)) + 1).otherwise(
+        F.lit(0)
     )
-    salted_right = right.withColumn(salt, F.lit(0))
-    cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left[salt] == salted_right[salt])
-    return salted_left.join(salted_right, cond, "left").drop(salted_left[salt]).drop(salted_right[salt])
+    keyed_left = left.withColumn("_join_key", F.struct(F.col(left_key).alias("k"), salt.alias("s")))
+    keyed_right = right.withColumn("_join_key", F.struct(F.col(right_key).alias("k"), F.lit(0).cast("bigint").alias("s")))
+    joined = keyed_left.join(keyed_right, keyed_left["_join_key"] == keyed_right["_join_key"], "left")
+    return joined.drop(keyed_left["_join_key"]).drop(keyed_right["_join_key"])
