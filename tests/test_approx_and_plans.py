@@ -83,3 +83,25 @@ def test_no_python_in_plans(spark, job):
 def test_scans_read_only_needed_columns(spark):
     plan = plan_text(jobs.project_summary(spark, data_dir("sf0.001")))
     assert "estimation" not in plan and "assignees" not in plan
+
+
+def test_null_join_keys_are_spread_over_partitions(spark):
+    from reelpulse.operators.joins import left_join_spread_nulls
+
+    left = spark.range(4000).select(
+        F.col("id"), F.when(F.col("id") % 4 == 0, F.col("id") % 100).alias("parent_id")
+    )
+    right = spark.range(100).select(F.col("id").alias("rid"), F.col("id").cast("string").alias("name"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_join_spread_nulls(left, right, "parent_id", "rid", "id")
+        assert "hashpartitioning(_join_key" in plan_text(joined)
+        nulls = joined.where(F.col("parent_id").isNull()).select(F.spark_partition_id().alias("p"))
+        assert nulls.count() == 3000
+        assert nulls.distinct().count() > 4
+        assert joined.where(F.col("name").isNotNull()).count() == 1000
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
