@@ -26,19 +26,26 @@ SHOT_TYPE = "Shot"
 ASSET_TARGET = "Asset"
 
 
-def projects(t: Tracker) -> DataFrame:
-    """Projects with their status name; a project whose status row is missing is dropped."""
-    status = t.project_status.select(
-        F.col("id").alias("project_status_id"), F.col("name").alias("project_status")
-    )
-    return t.project.select(
+def with_project(df: DataFrame, t: Tracker) -> DataFrame:
+    """Add the project's name, code, dates and status name by ``project_id``.
+
+    Rows whose project or project status is missing are dropped. Project
+    and status are joined one after the other, each a single small scan, so
+    Spark's size estimate of each broadcast side is the table itself (a
+    pre-joined pair would be estimated as the product of both sizes).
+    """
+    project = t.project.select(
         F.col("id").alias("project_id"),
         F.col("name").alias("project"),
         F.col("code").alias("project_code"),
         "project_status_id",
         F.col("start_date").alias("project_start_date"),
         F.col("end_date").alias("project_end_date"),
-    ).join(status, "project_status_id")
+    )
+    status = t.project_status.select(
+        F.col("id").alias("project_status_id"), F.col("name").alias("project_status")
+    )
+    return df.join(project, "project_id").join(status, "project_status_id")
 
 
 def task_statuses(t: Tracker) -> DataFrame:
@@ -51,9 +58,17 @@ def task_statuses(t: Tracker) -> DataFrame:
     )
 
 
-def task_types(t: Tracker) -> DataFrame:
-    """Task types with their department; department columns are null when it is missing."""
-    department = t.department.select(F.col("id").alias("department_id"), F.col("name").alias("department"))
+def with_task_status(df: DataFrame, t: Tracker) -> DataFrame:
+    """Add the task status's name, code, colour and done flag; unknown statuses are dropped."""
+    return df.join(task_statuses(t), "task_status_id")
+
+
+def with_task_type(df: DataFrame, t: Tracker, department: bool = True) -> DataFrame:
+    """Add the task type's name, code, colour, priority and target; unknown types are dropped.
+
+    With ``department`` also its department id and name, both null when the
+    type has none or it does not exist.
+    """
     types = t.task_type.select(
         F.col("id").alias("task_type_id"),
         F.col("name").alias("task_type"),
@@ -63,9 +78,11 @@ def task_types(t: Tracker) -> DataFrame:
         "for_entity",
         F.col("department_id").alias("type_department_id"),
     )
-    return types.join(department, types["type_department_id"] == department["department_id"], "left").drop(
-        "type_department_id"
-    )
+    out = df.join(types, "task_type_id")
+    if department:
+        dept = t.department.select(F.col("id").alias("department_id"), F.col("name").alias("department"))
+        out = out.join(dept, out["type_department_id"] == dept["department_id"], "left")
+    return out.drop("type_department_id")
 
 
 def entities(t: Tracker, require_type: bool = True) -> DataFrame:
@@ -130,9 +147,10 @@ def task_columns(t: Tracker) -> DataFrame:
 def task_star(t: Tracker, tasks: DataFrame | None = None, with_tree: bool = True) -> DataFrame:
     """Tasks joined to their project (+status), task status, task type (+department) and entity.
 
-    Inner joins throughout except the department; the lookups are joined
-    first, so that filters on their names cut the task rows before the one
-    shuffle join with the entity side. ``with_tree`` adds the parent and
+    Inner joins throughout except the department. The small lookups are
+    joined first, each a broadcast of one table, so filters on their names
+    cut the task rows before the one shuffle join with the entity side, and
+    the hot project never decides a shuffle partition. ``with_tree`` adds the parent and
     grandparent names (two more joins on the entity table, skipped when a
     report does not need them).
     """
@@ -140,12 +158,8 @@ def task_star(t: Tracker, tasks: DataFrame | None = None, with_tree: bool = True
         return t.shared_tasks
     tasks = task_columns(t) if tasks is None else tasks
     entity_side = entity_tree(t) if with_tree else entities(t)
-    return (
-        tasks.join(projects(t), "project_id")
-        .join(task_statuses(t), "task_status_id")
-        .join(task_types(t), "task_type_id")
-        .join(entity_side, "entity_id")
-    )
+    named = with_task_type(with_task_status(with_project(tasks, t), t), t)
+    return named.join(entity_side, "entity_id")
 
 
 def open_work(df: DataFrame) -> DataFrame:

@@ -32,11 +32,12 @@ from reelpulse.operators.relations import (
     in_shot_tree,
     open_work,
     people,
-    projects,
     task_columns,
     task_star,
     task_statuses,
-    task_types,
+    with_project,
+    with_task_status,
+    with_task_type,
 )
 from reelpulse.plans.shots import PLACEHOLDER_SHOT
 from reelpulse.sources.tracker import Tracker
@@ -71,9 +72,8 @@ def open_scheduled_tasks(t: Tracker) -> DataFrame:
     """
     ents = t.entity.select(F.col("id").alias("entity_id"), "canceled")
     rows = (
-        task_columns(t)
-        .join(projects(t).where(F.col("project_status") == OPEN_PROJECT_STATUS), "project_id")
-        .join(task_statuses(t).where(~F.col("task_status").eqNullSafe(F.lit(OMIT_STATUS))), "task_status_id")
+        with_task_status(with_project(task_columns(t), t), t)
+        .where((F.col("project_status") == OPEN_PROJECT_STATUS) & ~F.col("task_status").eqNullSafe(F.lit(OMIT_STATUS)))
         .join(ents.where(F.col("canceled") == F.lit(False)), "entity_id")
     )
     description = status_description("task_status", "real_start_date", "start_date", "due_date", "end_date")
@@ -105,11 +105,7 @@ def artist_workload(t: Tracker) -> DataFrame:
 
 def department_due_load(t: Tracker) -> DataFrame:
     """Per department and due day: tasks due and estimated days due."""
-    rows = (
-        open_scheduled_tasks(t)
-        .where(F.col("due_date").isNotNull())
-        .join(task_types(t).select("task_type_id", "department"), "task_type_id")
-    )
+    rows = with_task_type(open_scheduled_tasks(t).where(F.col("due_date").isNotNull()), t)
     return rows.groupBy("department", F.col("due_date").cast("date").alias("due_day")).agg(
         F.count(F.lit(1)).alias("tasks"),
         F.coalesce(F.sum(estimate_days("estimation")), F.lit(0.0)).alias("estimate_days"),
@@ -118,11 +114,7 @@ def department_due_load(t: Tracker) -> DataFrame:
 
 def late_task_list(t: Tracker) -> DataFrame:
     """Red-flagged open tasks with the sorted list of their assigned artists ('' when none)."""
-    red = (
-        open_scheduled_tasks(t)
-        .where(F.col("calc_status_color") == "red")
-        .join(task_types(t).select("task_type_id", "task_type"), "task_type_id")
-    )
+    red = with_task_type(open_scheduled_tasks(t).where(F.col("calc_status_color") == "red"), t, department=False)
     listed = red.withColumn("person_id", F.explode_outer(F.array_distinct(F.col("assignees"))))
     persons = people(t).withColumnRenamed("person_id", "pid")
     named = left_join_spread_nulls(listed, persons, "person_id", "pid", "task_id")
@@ -160,9 +152,7 @@ def project_department_progress(t: Tracker) -> DataFrame:
     """Completion percent of each open project per department (null department is one group)."""
     done = t.task_status.select(F.col("id").alias("task_status_id"), "is_done")
     rows = (
-        task_columns(t)
-        .join(projects(t).where(F.col("project_status") == OPEN_PROJECT_STATUS), "project_id")
-        .join(task_types(t).select("task_type_id", "department"), "task_type_id")
+        with_task_type(with_project(task_columns(t), t).where(F.col("project_status") == OPEN_PROJECT_STATUS), t)
         .join(done, "task_status_id", "left")
     )
     counts = rows.groupBy("project_id", "department", "project").agg(
