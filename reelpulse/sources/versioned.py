@@ -52,24 +52,43 @@ class VersionedTable:
     def has_batch(self, batch_id: str) -> bool:
         return not self.log().where(F.col("batch_id") == batch_id).isEmpty()
 
-    def read(self) -> DataFrame:
-        """Content of the newest committed version (empty with ``schema`` before any commit)."""
+    def read(self, part: str | None = None) -> DataFrame:
+        """Content of the newest committed version, or one of its side ``part`` tables.
+
+        Before any commit the main content is empty when a ``schema`` is known.
+        """
         last = self.last_commit()
         if last is None:
-            if self.schema is None:
+            if self.schema is None or part is not None:
                 raise FileNotFoundError(f"{self.root} has no committed version")
             return self.spark.createDataFrame([], self.schema)
+        if part is not None:
+            return self.spark.read.parquet(f"{self._version_path(last[0])}.{part}")
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.parquet(self._version_path(last[0]))
 
-    def commit(self, content: DataFrame, batch_id: str, note: str | None = None, partition_by: list[str] | None = None) -> bool:
-        """Write ``content`` as the next version and log it; False when ``batch_id`` was applied before."""
+    def commit(
+        self,
+        content: DataFrame,
+        batch_id: str,
+        note: str | None = None,
+        partition_by: list[str] | None = None,
+        parts: dict[str, DataFrame] | None = None,
+    ) -> bool:
+        """Write ``content`` (and side ``parts``) as the next version and log it.
+
+        False when ``batch_id`` was applied before. The side tables are
+        written before the log entry, so they become visible together with
+        the content.
+        """
         if self.has_batch(batch_id):
             return False
         last = self.last_commit()
         version = 1 if last is None else last[0] + 1
+        for name, df in (parts or {}).items():
+            df.write.mode("overwrite").parquet(f"{self._version_path(version)}.{name}")
         writer = content.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

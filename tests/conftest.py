@@ -86,6 +86,14 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
+def assert_rows_close(got: list[tuple], want: list[tuple]) -> None:
+    """Same rows as multisets; floats equal up to summation order."""
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
+        assert _same(a, b), (a, b)
+
+
 def assert_same_rows(df: DataFrame, sql: str, root: str, ordered: bool = False) -> None:
     """The Spark result and the DuckDB statement hold the same rows (as multisets, or in order)."""
     cols, want = duckdb_rows(sql, root)

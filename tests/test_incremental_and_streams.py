@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duckdb_rows, spark_rows, _sort_key
+from conftest import _sort_key, assert_rows_close, data_dir, duckdb_rows, spark_rows
 from reelpulse.plans import comments, export, projects, shots
 from reelpulse.plans.refresh import refresh_shot_report, shot_report_store
 from reelpulse.sources.schema import TASK, TASK_COMMENT
@@ -89,17 +89,27 @@ def test_daily_counts_and_status_counts_streams_equal_batch(spark, scratch_dir):
 def test_incremental_refresh_equals_full_report(spark, scratch_dir):
     root = data_dir("sf0.01")
     full = Tracker(spark, root)
-    early = full.task.where(F.col("updated_at") < F.lit("2025-01-01").cast("timestamp_ntz"))
+    cut = F.lit("2025-01-01").cast("timestamp_ntz")
+    early = full.task.where(F.col("updated_at") < cut)
+    late = full.task.where(F.col("updated_at") >= cut)
     store = shot_report_store(spark, f"{scratch_dir}/shots")
+
     assert refresh_shot_report(Tracker(spark, root, overrides={"task": early}), store)
     run1 = {tuple(r) for r in store.read().collect()}
-    assert refresh_shot_report(Tracker(spark, root), store)
+
+    # Second run: only one project's tasks changed since the first.
+    changed = late.groupBy("project_id").count().orderBy(F.col("count").desc(), "project_id").first()["project_id"]
+    second = early.unionByName(late.where(F.col("project_id") == changed))
+    assert refresh_shot_report(Tracker(spark, root, overrides={"task": second}), store)
+    after = store.read().select(*shots.SHOT_DATA_COLUMNS)
+    assert_rows_close(spark_rows(after), spark_rows(shots.shot_groups(Tracker(spark, root, overrides={"task": second}))))
+    kept = {r for r in run1 if r[2] != changed}
+    assert kept and kept <= {tuple(r) for r in after.collect()}
+
+    # Third run: everything; a fourth run with nothing new changes nothing.
+    assert refresh_shot_report(full, store)
     assert not refresh_shot_report(Tracker(spark, root), store)
-    after = spark_rows(store.read().select(*shots.SHOT_DATA_COLUMNS))
-    assert _sorted(after) == _sorted(spark_rows(shots.shot_groups(full)))
-    changed = {r.project_id for r in full.task.where(F.col("updated_at") >= "2025-01-01").select("project_id").collect()}
-    kept = {r for r in run1 if r[2] not in changed}
-    assert kept <= {tuple(r) for r in store.read().collect()}
+    assert_rows_close(spark_rows(store.read().select(*shots.SHOT_DATA_COLUMNS)), spark_rows(shots.shot_groups(full)))
 
 
 def test_export_reads_back_per_project(spark, scratch_dir):
@@ -127,4 +137,4 @@ def test_reports_on_the_shared_task_table_equal_direct_reports(spark, scratch_di
     via = Tracker(spark, root, shared_tasks=shared)
     for build in (shots.shot_groups, assets.asset_groups, artists.artist_report, comments.task_comments,
                   insights.shot_frame_progress):
-        assert _sorted(spark_rows(build(via))) == _sorted(spark_rows(build(direct))), build.__name__
+        assert_rows_close(spark_rows(build(via)), spark_rows(build(direct)))
