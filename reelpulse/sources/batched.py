@@ -1,11 +1,18 @@
 """A keyed table kept as one Parquet folder per applied batch, merged when read.
 
 Writing a batch touches only that batch's rows: they go to
-``<root>/batch=<number>``, overwritten as a whole, so replaying a batch after
-a restart rewrites identical files instead of adding rows. Reading unions
-all batch folders and keeps, per key, the row that wins the table's order
-(the newest version of a comment, or the count of the latest batch). The
-merge is a single shuffle on the key.
+``<root>/batches/batch=<number>``, overwritten as a whole, so replaying a
+batch after a restart rewrites identical files instead of adding rows.
+Reading keeps, per key, the row that wins the table's order (the newest
+version of a comment, or the count of the latest batch) over the newest
+base and the batches after it; the merge is a single shuffle on the key.
+
+``compact`` writes the merged content through a batch as a new base
+(``<root>/bases/base=<number>``) and then records it in ``<root>/_bases``;
+reads start from the newest recorded base, so they stay bounded by the
+batches since the last compaction however long a stream runs, and a base
+whose write was interrupted is never used. Older folders are left in place
+for the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch"
+BASE_COLUMN = "base"
 
 
 class KeyedBatchTable:
@@ -38,20 +46,64 @@ class KeyedBatchTable:
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch; writing the same batch again replaces it."""
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/{BATCH_COLUMN}={batch:020d}"
+            f"{self.root}/batches/{BATCH_COLUMN}={batch:020d}"
         )
 
-    def _all_rows(self) -> DataFrame:
-        schema = StructType(self.schema.fields + [StructField(BATCH_COLUMN, LongType())])
+    def _folders(self, sub: str, column: str) -> DataFrame:
+        schema = StructType(self.schema.fields + [StructField(column, LongType())])
+        path = f"{self.root}/{sub}"
         try:
-            return self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+            return self.spark.read.schema(schema).option("basePath", path).parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _latest_base(self) -> int | None:
+        log = StructType([StructField(BASE_COLUMN, LongType())])
+        try:
+            recorded = self.spark.read.schema(log).parquet(f"{self.root}/_bases")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return None
+        row = recorded.agg(F.max(BASE_COLUMN).alias("b")).first()
+        return None if row is None else row["b"]
+
     def read(self) -> DataFrame:
         """The current table: one row per key, the best by the table's order, then the newest batch."""
+        base = self._latest_base()
+        batches = self._folders("batches", BATCH_COLUMN)
+        if base is not None:
+            kept = self._folders("bases", BASE_COLUMN).where(F.col(BASE_COLUMN) == base)
+            rows = kept.withColumnRenamed(BASE_COLUMN, BATCH_COLUMN).unionByName(
+                batches.where(F.col(BATCH_COLUMN) > base)
+            )
+        else:
+            rows = batches
         w = Window.partitionBy(*self.keys).orderBy(*self.order, F.col(BATCH_COLUMN).desc())
-        ranked = self._all_rows().withColumn("_rank", F.row_number().over(w))
+        ranked = rows.withColumn("_rank", F.row_number().over(w))
         return ranked.where(F.col("_rank") == 1).select(*self.schema.fieldNames())
+
+    def compact(self, through: int) -> None:
+        """Write the content as of batch ``through`` as a new base; later reads start from it.
+
+        Only batches up to ``through`` are folded in; batches written after
+        it (or replayed) are still merged on read.
+        """
+        base = self._latest_base()
+        batches = self._folders("batches", BATCH_COLUMN).where(F.col(BATCH_COLUMN) <= through)
+        if base is not None:
+            if base >= through:
+                return
+            kept = self._folders("bases", BASE_COLUMN).where(F.col(BASE_COLUMN) == base)
+            batches = kept.withColumnRenamed(BASE_COLUMN, BATCH_COLUMN).unionByName(
+                batches.where(F.col(BATCH_COLUMN) > base)
+            )
+        w = Window.partitionBy(*self.keys).orderBy(*self.order, F.col(BATCH_COLUMN).desc())
+        merged = batches.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/bases/{BASE_COLUMN}={through:020d}"
+        )
+        record = self.spark.createDataFrame([(through,)], StructType([StructField(BASE_COLUMN, LongType())]))
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_bases")

@@ -41,6 +41,16 @@ STATUS_COUNTS = StructType(
 )
 
 
+# Micro-batches between two compactions of a result table.
+COMPACT_EVERY = 50
+
+
+def _write_and_compact(table: KeyedBatchTable, rows: DataFrame, epoch: int) -> None:
+    table.write_batch(rows, epoch)
+    if epoch > 0 and epoch % COMPACT_EVERY == 0:
+        table.compact(epoch)
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet extracts, taken in file order."""
     reader = spark.readStream.schema(schema)
@@ -62,7 +72,12 @@ def comment_upsert_stream(
     """Keep the comment table (latest version per id) up to date from a comment file stream."""
     table = comment_table(spark, table_root)
     stream = read_stream(spark, source, TASK_COMMENT)
-    return _start(stream, checkpoint, lambda df, epoch: upsert_comments(table, df, epoch), "append", available_now)
+    def sink(df: DataFrame, epoch: int) -> None:
+        upsert_comments(table, df, epoch)
+        if epoch > 0 and epoch % COMPACT_EVERY == 0:
+            table.compact(epoch)
+
+    return _start(stream, checkpoint, sink, "append", available_now)
 
 
 def author_counts_table(spark: SparkSession, root: str) -> KeyedBatchTable:
@@ -94,7 +109,7 @@ def daily_comment_counts_stream(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     table = author_counts_table(spark, table_root)
-    return _start(stream, checkpoint, lambda df, epoch: table.write_batch(df, epoch), "update", available_now)
+    return _start(stream, checkpoint, lambda df, epoch: _write_and_compact(table, df, epoch), "update", available_now)
 
 
 def daily_comment_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -130,4 +145,4 @@ def task_status_counts_stream(
         .agg(F.count(F.lit(1)).alias("tasks"))
     )
     table = status_counts_table(spark, table_root)
-    return _start(stream, checkpoint, lambda df, epoch: table.write_batch(df, epoch), "update", available_now)
+    return _start(stream, checkpoint, lambda df, epoch: _write_and_compact(table, df, epoch), "update", available_now)

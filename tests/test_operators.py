@@ -127,3 +127,29 @@ def test_latest_versions_collapses_copies_and_edits(spark):
     df = spark.createDataFrame(rows, "id long, text string, updated_at timestamp_ntz")
     got = sorted(tuple(r) for r in latest_versions(df).collect())
     assert got == [(1, "new", t + D), (2, "only", t)]
+
+
+def test_keyed_batch_table_compaction_keeps_the_content(spark, scratch_dir):
+    from reelpulse.sources.batched import KeyedBatchTable
+
+    t = dt.datetime(2025, 1, 1)
+    table = KeyedBatchTable(
+        spark, f"{scratch_dir}/kb", spark.createDataFrame([], "id long, v string, updated_at timestamp_ntz").schema,
+        keys=["id"], order=[F.col("updated_at").desc()],
+    )
+    batches = [
+        [(1, "a", t), (2, "b", t)],
+        [(1, "a2", t + D), (3, "c", t)],
+        [(2, "old", t - D), (4, "d", t)],
+        [(3, "c2", t + D)],
+    ]
+    schema = "id long, v string, updated_at timestamp_ntz"
+    for i, rows in enumerate(batches[:3]):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+    before = sorted(tuple(r) for r in table.read().collect())
+    table.compact(2)
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.write_batch(spark.createDataFrame(batches[3], schema), 3)
+    table.write_batch(spark.createDataFrame(batches[1], schema), 1)
+    got = {r.id: r.v for r in table.read().collect()}
+    assert got == {1: "a2", 2: "b", 3: "c2", 4: "d"}
