@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reelpulse import jobs
 from reelpulse.plans import comments, insights
 from reelpulse.sources.tracker import Tracker

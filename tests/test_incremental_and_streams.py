@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import _sort_key, assert_rows_close, data_dir, duckdb_rows, spark_rows
+from support import _sort_key, assert_rows_close, data_dir, duckdb_rows, spark_rows
 from reelpulse.plans import comments, export, projects, shots
 from reelpulse.plans.refresh import refresh_shot_report, shot_report_store
 from reelpulse.sources.schema import TASK, TASK_COMMENT

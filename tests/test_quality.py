@@ -9,7 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, tracker_of
+from support import data_dir, tracker_of
 from reelpulse.plans import quality
 from reelpulse.sources.snapshot import latest_snapshot, write_snapshot
 from reelpulse.sources.tracker import SchemaMismatch, Tracker
