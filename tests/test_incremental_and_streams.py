@@ -138,3 +138,29 @@ def test_reports_on_the_shared_task_table_equal_direct_reports(spark, scratch_di
     for build in (shots.shot_groups, assets.asset_groups, artists.artist_report, comments.task_comments,
                   insights.shot_frame_progress):
         assert_rows_close(spark_rows(build(via)), spark_rows(build(direct)))
+
+
+def test_comment_stream_replays_a_batch_cut_short(spark, scratch_dir):
+    """A batch whose output was written but whose progress was not committed is rewritten, not doubled."""
+    root = data_dir("sf0.001")
+    source = _split_files(spark, f"{root}/task_comment.parquet", TASK_COMMENT, f"{scratch_dir}/in", 3)
+    table_root, ck = f"{scratch_dir}/table", f"{scratch_dir}/ck"
+    table = comments.comment_table(spark, table_root)
+    q = (
+        streaming.read_stream(spark, source, TASK_COMMENT, files_per_batch=1)
+        .writeStream.option("checkpointLocation", ck)
+        .foreachBatch(lambda df, epoch: comments.upsert_comments(table, df, epoch))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    last = max(int(name.split("=")[1]) for name in os.listdir(f"{table_root}/batches"))
+    # Roll the progress back by one batch, as if the run had stopped before committing it.
+    for folder in ("commits", "offsets"):
+        for name in (f"{last}", f".{last}.crc"):
+            if os.path.exists(f"{ck}/{folder}/{name}"):
+                os.remove(f"{ck}/{folder}/{name}")
+    streaming.comment_upsert_stream(spark, source, table_root, ck, available_now=True).awaitTermination()
+    assert len(os.listdir(f"{table_root}/batches")) == last + 1
+    want = _sorted(duckdb_rows(comments.LATEST_COMMENTS_SQL, root)[1])
+    assert _sorted(spark_rows(table.read())) == want

@@ -101,3 +101,42 @@ def test_snapshot_counts_and_rejects_drifted_schema(spark, scratch_dir):
     person.write.parquet(f"{drifted}/person.parquet")
     with pytest.raises(SchemaMismatch):
         write_snapshot(spark, drifted, f"{scratch_dir}/snap2")
+
+
+def _latest_file_rule(con, table: str, keys: list[str]) -> dict:
+    """Per group: the winning updated_at (a null date wins) and the names that tie for it."""
+    k = ", ".join(keys)
+    rows = con.execute(
+        f"""
+        with w as (
+          select {k}, case when count(*) filter (where updated_at is null) > 0 then null
+                           else max(updated_at) end as best,
+                 count(*) filter (where updated_at is null) > 0 as null_wins
+          from {table} group by {k}
+        )
+        select {', '.join('f.' + c for c in keys)}, w.best, list(f.name)
+        from {table} f join w using ({k})
+        where (w.null_wins and f.updated_at is null) or (not w.null_wins and f.updated_at = w.best)
+        group by {', '.join('f.' + c for c in keys)}, w.best
+        """
+    ).fetchall()
+    return {tuple(r[: len(keys)]): (r[len(keys)], set(r[len(keys) + 1])) for r in rows}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_latest_files_follow_the_rule(spark, scale):
+    from reelpulse import jobs
+    from support import duckdb_over
+
+    root = data_dir(scale)
+    con = duckdb_over(root)
+    for job, table, keys in (
+        (jobs.latest_working_file, "working_file", ["task_id", "person_id"]),
+        (jobs.latest_output_file, "output_file", ["entity_id", "person_id", "task_type_id"]),
+    ):
+        rule = _latest_file_rule(con, table, keys)
+        got = job(spark, root).collect()
+        assert len(got) == len(rule)
+        for r in got:
+            best, names = rule[tuple(r[c] for c in keys)]
+            assert r.updated_at == best and r.name in names
