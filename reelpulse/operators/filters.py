@@ -56,6 +56,7 @@ def due_window(
     as_of: dt.datetime,
     due: str = "task_due_date",
     start: str = "task_start_date",
+    keep_last_week_unfiltered: bool = False,
 ) -> DataFrame:
     """Due-date window of the report pages, relative to ``as_of``.
 
@@ -65,7 +66,8 @@ def due_window(
     - ``reset`` (or any other choice): no filter.
 
     A comparison with a null date is false, so such rows drop out of the
-    first three windows.
+    first three windows. ``keep_last_week_unfiltered`` reproduces pages that
+    showed every row for the last-week button.
     """
     span = dt.timedelta(days=WINDOW_DAYS)
     at = ntz_literal(as_of)
@@ -73,7 +75,7 @@ def due_window(
         return df.where(F.col(due).between(at, ntz_literal(as_of + span)))
     if window == "next_week":
         return df.where(F.col(due) <= ntz_literal(as_of + span))
-    if window == "last_week":
+    if window == "last_week" and not keep_last_week_unfiltered:
         t = ntz_literal(as_of - span)
         return df.where((F.col(due) <= t) | (F.col(start) >= t))
     return df
@@ -89,6 +91,11 @@ def greater_than(column: str, bound: float) -> Column:
     return F.coalesce(F.col(column) > F.lit(bound), F.lit(False))
 
 
+def within(column: str, low: float, high: float) -> Column:
+    """Grid number filter ``low <= column <= high``; null fails."""
+    return F.coalesce(F.col(column).between(F.lit(low), F.lit(high)), F.lit(False))
+
+
 def number_filter(df: DataFrame, *conditions: Column) -> DataFrame:
     """Keep rows passing every grid number condition."""
     for c in conditions:

@@ -24,6 +24,26 @@ def default_if_empty(df: DataFrame, default: DataFrame) -> DataFrame:
     return df.unionByName(fallback.select(*df.columns))
 
 
+def tracker_order(*columns: str | tuple[str, str]) -> list[Column]:
+    """Sort columns with the tracker database's null placement.
+
+    Each item is a column name (ascending) or ``(name, "asc" | "desc")``.
+    Ascending puts nulls last and descending puts them first, as the
+    tracker's database does (Spark's defaults are the other way round).
+    """
+    order = []
+    for item in columns:
+        name, direction = (item, "asc") if isinstance(item, str) else item
+        col = F.col(name)
+        order.append(col.asc_nulls_last() if direction == "asc" else col.desc_nulls_first())
+    return order
+
+
+def multi_sort(df: DataFrame, *columns: str | tuple[str, str]) -> DataFrame:
+    """A user-chosen multi-column sort of a report (see :func:`tracker_order`)."""
+    return df.orderBy(*tracker_order(*columns))
+
+
 def page(df: DataFrame, order: Sequence[Column], number: int, size: int, position: str = "position") -> DataFrame:
     """Page ``number`` (1-based) of ``size`` rows under a total order, with 1-based positions.
 

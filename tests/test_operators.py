@@ -153,3 +153,20 @@ def test_keyed_batch_table_compaction_keeps_the_content(spark, scratch_dir):
     table.write_batch(spark.createDataFrame(batches[1], schema), 1)
     got = {r.id: r.v for r in table.read().collect()}
     assert got == {1: "a2", 2: "b", 3: "c2", 4: "d"}
+
+
+def test_last_week_can_be_kept_unfiltered(spark):
+    rows = [("a", AS_OF, AS_OF), ("b", None, None)]
+    df = spark.createDataFrame(rows, "k string, task_due_date timestamp_ntz, task_start_date timestamp_ntz")
+    assert due_window(df, "last_week", AS_OF, keep_last_week_unfiltered=True).count() == 2
+    assert [r.k for r in due_window(df, "last_week", AS_OF).collect()] == ["a"]
+
+
+def test_within_and_tracker_order(spark):
+    from reelpulse.operators.filters import within
+    from reelpulse.operators.tables import multi_sort
+
+    df = spark.createDataFrame([(1, 5.0), (2, None), (3, 1.0), (4, 9.0)], "id int, x double")
+    assert sorted(r.id for r in df.where(within("x", 1, 5)).collect()) == [1, 3]
+    assert [r.id for r in multi_sort(df, "x").collect()] == [3, 1, 4, 2]
+    assert [r.id for r in multi_sort(df, ("x", "desc")).collect()] == [2, 4, 1, 3]
