@@ -105,3 +105,8 @@ def test_null_join_keys_are_spread_over_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_latest_file_choice_limits_each_group_before_the_shuffle(spark):
+    plan = plan_text(jobs.latest_working_file(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan
