@@ -395,3 +395,8 @@ def artist_daily_load(spark: SparkSession, root: str) -> DataFrame:
 def shot_frame_progress(spark: SparkSession, root: str) -> DataFrame:
     """Shots and frames done per open project and episode."""
     return insights.shot_frame_progress(Tracker(spark, root))
+
+
+def retake_rate_by_task_type(spark: SparkSession, root: str) -> DataFrame:
+    """Share of tasks sent back and mean retakes per open project and task type."""
+    return insights.retake_rate_by_task_type(Tracker(spark, root))

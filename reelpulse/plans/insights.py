@@ -394,3 +394,30 @@ select project_id, project, episode_id, episode, count(*) as shots, count(*) fil
        sum(frames)::bigint as frames, coalesce(sum(frames) filter (where done), 0)::bigint as done_frames
 from per_shot group by all
 """
+
+
+def retake_rate_by_task_type(t: Tracker) -> DataFrame:
+    """Per open project and task type: tasks, tasks sent back at least once, their share, mean retakes.
+
+    Tasks as in :func:`open_scheduled_tasks` whose task type exists; the
+    share is unrounded, in percent.
+    """
+    rows = with_task_type(open_scheduled_tasks(t), t, department=False)
+    counts = rows.groupBy("project_id", "project", "task_type").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(F.col("retake_count") > 0).alias("retaken"),
+        F.avg("retake_count").alias("mean_retakes"),
+    )
+    return counts.withColumn("retaken_share", percent("retaken", "tasks", digits=None)).select(
+        "project_id", "project", "task_type", "tasks", "retaken", "retaken_share", "mean_retakes"
+    )
+
+
+RETAKE_RATE_BY_TASK_TYPE_SQL = f"""
+select o.project_id, o.project, tt.name as task_type, count(*) as tasks,
+       count(*) filter (where o.retake_count > 0) as retaken,
+       (count(*) filter (where o.retake_count > 0))::double / count(*)::double * 100.0 as retaken_share,
+       avg(o.retake_count)::double as mean_retakes
+from ({OPEN_SCHEDULED_TASKS_SQL}) o join task_type tt on tt.id = o.task_type_id
+group by all
+"""
