@@ -33,6 +33,7 @@ def left_join_spread_nulls(
         F.lit(0)
     )
     keyed_left = left.withColumn("_join_key", F.struct(F.col(left_key).alias("k"), salt.alias("s")))
-    keyed_right = right.withColumn("_join_key", F.struct(F.col(right_key).alias("k"), F.lit(0).cast("bigint").alias("s")))
+    zero = F.lit(0).cast("bigint")
+    keyed_right = right.withColumn("_join_key", F.struct(F.col(right_key).alias("k"), zero.alias("s")))
     joined = keyed_left.join(keyed_right, keyed_left["_join_key"] == keyed_right["_join_key"], "left")
     return joined.drop(keyed_left["_join_key"]).drop(keyed_right["_join_key"])

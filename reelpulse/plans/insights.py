@@ -337,9 +337,8 @@ def shot_frame_progress(t: Tracker) -> DataFrame:
     """
     rows = in_shot_tree(open_work(task_star(t))).where(F.col("entity_type") == SHOT_TYPE)
     frames = F.when(F.col("entity_name") == PLACEHOLDER_SHOT, F.lit(0)).otherwise(F.coalesce("nb_frames", F.lit(0)))
-    per_shot = rows.groupBy("project_id", "project", "episode_id", F.col("grandparent_name").alias("episode"), "entity_id").agg(
-        F.first(frames).alias("frames"), F.bool_and("is_done").alias("done")
-    )
+    shot_keys = ["project_id", "project", "episode_id", F.col("grandparent_name").alias("episode"), "entity_id"]
+    per_shot = rows.groupBy(*shot_keys).agg(F.first(frames).alias("frames"), F.bool_and("is_done").alias("done"))
     return per_shot.groupBy("project_id", "project", "episode_id", "episode").agg(
         F.count(F.lit(1)).alias("shots"),
         F.count_if("done").alias("done_shots"),

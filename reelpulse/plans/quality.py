@@ -29,15 +29,15 @@ def task_reference_problems(t: Tracker) -> DataFrame:
         .distinct()
         .withColumn("unknown_assignee", F.lit(True))
     )
+    projects = t.project.select(F.col("id").alias("project_id"), F.lit(True).alias("has_project"))
+    types = t.task_type.select(F.col("id").alias("task_type_id"), F.lit(True).alias("has_type"))
+    statuses = t.task_status.select(F.col("id").alias("task_status_id"), F.lit(True).alias("has_status"))
+    ents = t.entity.select(F.col("id").alias("entity_id"), F.col("project_id").alias("entity_project_id"))
     checked = (
-        tasks.join(t.project.select(F.col("id").alias("project_id"), F.lit(True).alias("has_project")), "project_id", "left")
-        .join(t.task_type.select(F.col("id").alias("task_type_id"), F.lit(True).alias("has_type")), "task_type_id", "left")
-        .join(
-            t.task_status.select(F.col("id").alias("task_status_id"), F.lit(True).alias("has_status")),
-            "task_status_id",
-            "left",
-        )
-        .join(t.entity.select(F.col("id").alias("entity_id"), F.col("project_id").alias("entity_project_id")), "entity_id", "left")
+        tasks.join(projects, "project_id", "left")
+        .join(types, "task_type_id", "left")
+        .join(statuses, "task_status_id", "left")
+        .join(ents, "entity_id", "left")
         .join(unknown_assignee, "task_id", "left")
     )
     flags = [

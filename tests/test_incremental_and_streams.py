@@ -102,7 +102,8 @@ def test_incremental_refresh_equals_full_report(spark, scratch_dir):
     second = early.unionByName(late.where(F.col("project_id") == changed))
     assert refresh_shot_report(Tracker(spark, root, overrides={"task": second}), store)
     after = store.read().select(*shots.SHOT_DATA_COLUMNS)
-    assert_rows_close(spark_rows(after), spark_rows(shots.shot_groups(Tracker(spark, root, overrides={"task": second}))))
+    second_tracker = Tracker(spark, root, overrides={"task": second})
+    assert_rows_close(spark_rows(after), spark_rows(shots.shot_groups(second_tracker)))
     kept = {r for r in run1 if r[2] != changed}
     assert kept and kept <= {tuple(r) for r in after.collect()}
 

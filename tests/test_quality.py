@@ -80,15 +80,18 @@ def test_orphan_comments_take_latest_version(spark):
 
 def test_snapshot_counts_and_rejects_drifted_schema(spark, scratch_dir):
     src = data_dir("sf0.001")
-    report = {r.table_name: (r.rows_read, r.rows_kept) for r in write_snapshot(spark, src, f"{scratch_dir}/snap").collect()}
+    def load():
+        rows = write_snapshot(spark, src, f"{scratch_dir}/snap").collect()
+        return {r.table_name: (r.rows_read, r.rows_kept) for r in rows}
+
+    report = load()
     assert len(report) == 12
     for name, (read, kept) in report.items():
         if name != "task_comment":
             assert read == kept, name
     comments = Tracker(spark, src).task_comment
     assert report["task_comment"] == (comments.count(), comments.select("id").distinct().count())
-    again = {r.table_name: (r.rows_read, r.rows_kept) for r in write_snapshot(spark, src, f"{scratch_dir}/snap").collect()}
-    assert again == report
+    assert load() == report
     snap = Tracker(spark, latest_snapshot(spark, f"{scratch_dir}/snap"), strict=True)
     assert snap.task.count() == report["task"][1]
 
