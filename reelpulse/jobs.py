@@ -298,7 +298,7 @@ def approx_distinct_assignees(spark: SparkSession, root: str) -> DataFrame:
 def task_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Broken task references; the flagged task rows are written to a quarantine table."""
     t = Tracker(spark, root)
-    problems = quality.task_reference_problems(t)
+    problems = write_table(quality.task_reference_problems(t), work_folder(spark, root, "task_problems"))
     quarantine = work_folder(spark, root, "task_quarantine")
     quality.flagged_tasks(t, problems).write.mode("overwrite").parquet(quarantine)
     return problems
