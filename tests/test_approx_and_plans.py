@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,25 @@ def test_null_join_keys_are_spread_over_partitions(spark):
 def test_latest_file_choice_limits_each_group_before_the_shuffle(spark):
     plan = plan_text(jobs.latest_working_file(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_large_table_plans_keep_the_hot_project_out_of_shuffle_keys(spark):
+    """With only the fixed lookups small enough to broadcast (as on a large cluster),
+    no report shuffles task rows on project_id, and the entity tree joins hash on the salted key."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "5000")
+    try:
+        for job in (jobs.shot_data, jobs.asset_data, jobs.task_comments, jobs.artist_planned_timeline):
+            plan = plan_text(job(spark, data_dir("sf0.1")))
+            # Aggregates may hash on a key tuple that starts with project_id; a join must not hash on it alone.
+            assert not re.search(r"hashpartitioning\(project_id#\d+L?, \d+\)", plan), job.__name__
+        plan = plan_text(jobs.task_paths(spark, data_dir("sf0.1")))
+        assert "hashpartitioning(_join_key" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
