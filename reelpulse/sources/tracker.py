@@ -33,7 +33,7 @@ def stream_path(root: str, name: str) -> str:
 
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:
-    # Nullability is not part of the contract of a stored table; names and types are.
+    # A stored table is checked on its column names and types; nullability may differ.
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
