@@ -38,13 +38,25 @@ def export_report(df: DataFrame, out_root: str, report: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).option("basePath", path).json(path)
 
 
+def written_counts(spark, out_root: str, report: str) -> DataFrame:
+    """Records written per project folder of one report, read back from the folders themselves.
+
+    Only the folder (partition) column is read, so the JSON records are
+    counted without being parsed.
+    """
+    path = f"{out_root.rstrip('/')}/report={report}"
+    folders = StructType([StructField(PROJECT_FOLDER, StringType())])
+    back = spark.read.schema(folders).option("basePath", path).json(path)
+    return back.groupBy(F.lit(report).alias("report"), F.col(PROJECT_FOLDER).alias("project")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
 def export_reports(reports: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Export several reports; one row per (report, project) with the number of records written."""
     counts = None
     for name, df in reports.items():
-        back = export_report(df, out_root, name)
-        per_project = back.groupBy(F.lit(name).alias("report"), F.col("project")).agg(
-            F.count(F.lit(1)).alias("rows")
-        )
+        export_report(df, out_root, name)
+        per_project = written_counts(df.sparkSession, out_root, name)
         counts = per_project if counts is None else counts.unionByName(per_project)
     return counts

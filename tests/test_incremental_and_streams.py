@@ -116,14 +116,16 @@ def test_incremental_refresh_equals_full_report(spark, scratch_dir):
 def test_export_reads_back_per_project(spark, scratch_dir):
     root = data_dir("sf0.01")
     t = Tracker(spark, root)
-    report = projects.project_summary(t)
-    counts = export.export_reports({"project_summary": report}, f"{scratch_dir}/out")
-    per = {r.project: r.rows for r in counts.collect()}
+    reports = {"project_summary": projects.project_summary(t), "shot_data": shots.shot_groups(t)}
+    counts = export.export_reports(reports, f"{scratch_dir}/out")
+    got = {(r.report, r.project): r.rows for r in counts.collect()}
     want = {}
-    for r in report.collect():
-        want[r.project] = want.get(r.project, 0) + 1
-    assert per == want
-    name = sorted(want)[0]
+    for name, report in reports.items():
+        for r in report.groupBy("project").count().collect():
+            want[(name, r.project)] = r["count"]
+    assert got == want
+    report = reports["project_summary"]
+    name = sorted(p for _, p in want)[0]
     back = spark.read.schema(report.schema).json(f"{scratch_dir}/out/report=project_summary/project_folder={name}")
     assert _sorted(spark_rows(back)) == _sorted(spark_rows(report.where(F.col("project") == name)))
 
