@@ -4,8 +4,8 @@ The stored report is a :class:`VersionedTable`. Each refresh compares a
 fingerprint of every project's task rows (row count, newest ``updated_at``
 and the XOR of a hash of each row's id and ``updated_at``) with the
 fingerprints stored with the last version, recomputes the groups of the
-projects that differ (the project filter is pushed below the aggregation and
-into the scan), keeps every other project's stored rows, and commits the new
+projects that differ (only their tasks enter the joins and the aggregation),
+keeps every other project's stored rows, and commits the new
 rows, the new fingerprints and the latest ``updated_at`` seen in one
 version. Late rows with old timestamps, new projects and removed tasks are
 all caught. A refresh stopped before its commit leaves the previous version
@@ -57,14 +57,16 @@ def refresh_shot_report(t: Tracker, store: VersionedTable) -> bool:
     ).first()
     mark = total["mark"].isoformat() if total["mark"] is not None else ""
     batch_id = f"through:{mark}:{total['tasks']}:{total['digest']}"
-    groups = shot_groups(t)
     if store.last_commit() is None:
-        return store.commit(groups, batch_id=batch_id, note=mark, parts={FINGERPRINTS: current})
+        return store.commit(shot_groups(t), batch_id=batch_id, note=mark, parts={FINGERPRINTS: current})
     changed = changed_projects(current, store.read(FINGERPRINTS)).persist()
     if changed.isEmpty():
         return False
-    fresh = groups.join(changed, "project_id", "left_semi")
-    kept = store.read().join(changed, "project_id", "left_anti")
+    # Only the changed projects' tasks enter the joins and the aggregation. The
+    # set holds at most one row per project, a fixed-size lookup, so it is broadcast.
+    tasks = t.task.join(F.broadcast(changed), "project_id", "left_semi")
+    fresh = shot_groups(t.with_table("task", tasks))
+    kept = store.read().join(F.broadcast(changed), "project_id", "left_anti")
     content = kept.unionByName(fresh.select(*kept.columns))
     return store.commit(content, batch_id=batch_id, note=mark, parts={FINGERPRINTS: current})
 

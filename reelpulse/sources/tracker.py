@@ -90,6 +90,11 @@ class Tracker:
         self.shared_tasks = shared_tasks
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
+    def with_table(self, name: str, df: DataFrame) -> Tracker:
+        """The same tracker with one table replaced (e.g. tasks cut to some projects)."""
+        frames = {**self._frames, name: df}
+        return Tracker(self.spark, self.root, self.strict, overrides=frames)
+
     def table(self, name: str) -> DataFrame:
         if name not in TRACKER_SCHEMAS:
             raise KeyError(f"unknown tracker table {name!r}")
