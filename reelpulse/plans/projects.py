@@ -16,23 +16,35 @@ from reelpulse.operators.relations import OPEN_PROJECT_STATUS
 from reelpulse.sources.tracker import Tracker
 
 
-def task_counts(t: Tracker) -> DataFrame:
-    """Per project_id: all task rows and those whose status is done."""
+def task_counts(t: Tracker, project_ids: DataFrame | None = None) -> DataFrame:
+    """Per project_id: all task rows and those whose status is done.
+
+    ``project_ids`` (a ``project_id`` column drawn from the fixed-size project
+    table, so broadcast) restricts the scan to those projects' tasks.
+    """
     done = t.task_status.select(F.col("id").alias("task_status_id"), "is_done")
+    tasks = t.task.select("project_id", "task_status_id")
+    if project_ids is not None:
+        tasks = tasks.join(F.broadcast(project_ids), "project_id", "left_semi")
     return (
-        t.task.select("project_id", "task_status_id")
-        .join(done, "task_status_id", "left")
+        tasks.join(done, "task_status_id", "left")
         .groupBy("project_id")
         .agg(F.count(F.lit(1)).alias("total_tasks"), F.count_if(F.col("is_done")).alias("completed_tasks"))
     )
 
 
-def project_progress(t: Tracker) -> DataFrame:
-    """Every project row with its status name (null when missing) and task counts (0 when none)."""
+def project_progress(t: Tracker, project_rows: DataFrame | None = None) -> DataFrame:
+    """Project rows with their status name (null when missing) and task counts (0 when none).
+
+    All projects by default; with ``project_rows`` (some rows of the project
+    table) only those, and only their tasks are counted.
+    """
     status = t.project_status.select(F.col("id").alias("project_status_id"), F.col("name").alias("project_status"))
-    counts = task_counts(t).withColumnRenamed("project_id", "id")
+    ids = None if project_rows is None else project_rows.select(F.col("id").alias("project_id"))
+    counts = task_counts(t, ids).withColumnRenamed("project_id", "id")
+    project = t.project if project_rows is None else project_rows
     return (
-        t.project.select("id", "name", "project_status_id", "start_date", "end_date")
+        project.select("id", "name", "project_status_id", "start_date", "end_date")
         .join(status, "project_status_id", "left")
         .join(counts, "id", "left")
         .select(
@@ -53,10 +65,17 @@ def project_scan(t: Tracker) -> DataFrame:
 
 
 def project_summary(t: Tracker, open_only: bool = True) -> DataFrame:
-    """Progress of every open project: task totals, length in days, percent completed."""
-    rows = project_progress(t)
+    """Progress of every open project: task totals, length in days, percent completed.
+
+    With ``open_only`` only the open projects' tasks are read and counted.
+    """
     if open_only:
-        rows = rows.where(F.col("project_status") == OPEN_PROJECT_STATUS)
+        open_ids = t.project_status.where(F.col("name") == OPEN_PROJECT_STATUS).select(
+            F.col("id").alias("project_status_id")
+        )
+        rows = project_progress(t, t.project.join(open_ids, "project_status_id", "left_semi"))
+    else:
+        rows = project_progress(t)
     return rows.select(
         F.col("name").alias("project"),
         "project_status",
@@ -99,8 +118,11 @@ def _named(df: DataFrame, name: str | DataFrame) -> DataFrame:
 
 
 def one_project_summary(t: Tracker, name: str | DataFrame) -> DataFrame:
-    """Progress of the projects carrying one exact name (drill-down page)."""
-    return _named(project_progress(t), name).select(
+    """Progress of the projects carrying one exact name (drill-down page).
+
+    Only the named projects' tasks are read and counted.
+    """
+    return project_progress(t, _named(t.project, name)).select(
         "name",
         "id",
         "start_date",
@@ -123,8 +145,10 @@ def project_task_counts(t: Tracker) -> DataFrame:
 
 
 def project_count_timeline(t: Tracker, name: str | DataFrame) -> DataFrame:
-    """Timeline bar(s) of the projects carrying one chosen name, with task counts."""
-    return _named(project_task_counts(t), name)
+    """Timeline bar(s) of the projects carrying one chosen name, with task counts of those projects only."""
+    return project_progress(t, _named(t.project, name)).select(
+        "name", "id", "start_date", "end_date", F.col("total_tasks").alias("task_count")
+    )
 
 
 def busiest_project_name(t: Tracker) -> DataFrame:
