@@ -143,3 +143,25 @@ def test_latest_files_follow_the_rule(spark, scale):
         for r in got:
             best, names = rule[tuple(r[c] for c in keys)]
             assert r.updated_at == best and r.name in names
+
+
+def test_strict_tracker_rejects_a_drifted_table(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    drifted = f"{scratch_dir}/tracker"
+    os.makedirs(drifted)
+    for name in os.listdir(src):
+        if name != "task_status.parquet":
+            shutil.copy(os.path.join(src, name), drifted)
+    statuses = spark.read.parquet(f"{src}/task_status.parquet").drop("is_done")
+    statuses.write.parquet(f"{drifted}/task_status.parquet")
+    assert Tracker(spark, drifted, strict=True).task.count() > 0
+    with pytest.raises(SchemaMismatch):
+        Tracker(spark, drifted, strict=True).task_status
+
+
+def test_with_table_replaces_one_table_only(spark):
+    t = Tracker(spark, data_dir("sf0.001"))
+    few = t.task.limit(3)
+    cut = t.with_table("task", few)
+    assert cut.task.count() == 3
+    assert cut.project.count() == t.project.count()
