@@ -172,4 +172,6 @@ def quality_verdicts(
 def passing_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns."""
     whole = docs.select(F.struct("*").alias("document"), F.col(text).alias("body_text"))
-    return quality_verdicts(whole, "document", "body_text").where("kept").select("document.*")
+    judged = quality_verdicts(whole, "document", "body_text")
+    # A filter would be moved below the measures and compute them once per rule; an explode stays above.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("document"))).alias("document")).select("document.*")
