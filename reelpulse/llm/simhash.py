@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.common import durable
+from reelpulse.llm.common import durable, shuffle_width
 
 BITS = 64
 HASH_SEED = 42
@@ -84,7 +84,9 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     which joins the same groups as all pairs would.
     """
     inner, outer = max_distance // 2, max_distance - max_distance // 2
-    met = distinct.select("fingerprint", F.explode(_ball(F.col("fingerprint"), outer)).alias("m")).select(
+    # Few and small rows become many: they are spread over all tasks first.
+    spread = distinct.repartition(shuffle_width(distinct.sparkSession), "fingerprint")
+    met = spread.select("fingerprint", F.explode(_ball(F.col("fingerprint"), outer)).alias("m")).select(
         "fingerprint", "m.meet", "m.distance"
     )
     # For an odd distance only one side of a pair is in the inner ball.
