@@ -127,8 +127,9 @@ def fit_rates(
 ) -> DataFrame:
     """Adds a ``rate`` in [0, ``most``] to rows with ``tokens`` and ``posterior``.
 
-    The total to reach is the largest that no domain has to be read more than
-    ``most`` times for. Steps are scaled by the domains' overlap, which makes a
+    The domain with the largest target share is read ``most`` times, and the
+    others in proportion; one with too few tokens for that is read ``most``
+    times as well. Steps are scaled by the domains' overlap, which makes a
     handful enough; they end when no domain's share moves by ``tolerance``.
     """
     n, goal = len(targets), np.array(targets, dtype=float) / sum(targets)
@@ -141,8 +142,9 @@ def fit_rates(
     mass = np.array(sums[:n])
     if not mass.sum():
         return members
-    wanted = most * min(m / g for m, g in zip(mass, goal) if g) * goal
-    overlap = np.array(sums[n:]).reshape(n, n) + 1e-9 * mass.sum() * np.eye(n)
+    main = int(goal.argmax())
+    wanted = most * np.minimum(mass[main] / goal[main] * goal, mass)
+    overlap = np.array(sums[n:]).reshape(n, n) + 1e-4 * mass.sum() * np.eye(n)
     steps: list[np.ndarray] = []
     reached, before = mass, np.full(n, np.inf)
     for taken in range(max_steps):
@@ -188,11 +190,11 @@ def mix_documents(
 def mixed_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], most: float = 1.0, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as the mix reads it."""
     mix = mix_documents(docs, labels, targets, most, key).where("copies > 0")
-    counted = mix.groupBy(F.col("id").alias(key)).agg(F.first("copies").alias("copies_read"))
-    rows = docs.join(counted, key)
+    counted = mix.groupBy("id").agg(F.first("copies").alias("copies"))
+    rows = docs.select(F.col(key).alias("id"), F.struct("*").alias("document")).join(counted, "id")
     if most > 1:
-        rows = rows.withColumn("copies_read", F.explode(F.sequence(F.lit(1), "copies_read")))
-    return rows.select(docs.columns)
+        rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.select("document.*")
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
