@@ -28,6 +28,7 @@ UNKNOWN = "und"
 ORDER = 4
 DISCOUNT = 0.75
 MAX_TEXTS = 400  # labelled texts per language that the models are fitted to
+WORDS_AT_ONCE = 1 << 16
 _LETTERS = re.compile(r"[^\W\d_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -156,7 +157,10 @@ class LanguageModels:
         owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         flat = [w for r in runs for w in r]
         scores = np.zeros((len(runs) + 1, len(self.languages) + 1))
-        np.add.at(scores, owner, np.column_stack([self.word_scores(flat), [len(w) + 1 for w in flat]]) if flat else 0)
+        for at in range(0, len(flat), WORDS_AT_ONCE):
+            some = flat[at : at + WORDS_AT_ONCE]
+            found = np.column_stack([self.word_scores(some), [len(w) + 1 for w in some]])
+            np.add.at(scores, owner[at : at + WORDS_AT_ONCE], found)
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
         sums = np.zeros((len(texts), scores.shape[1]))
         codes = coded.indices.to_numpy()
