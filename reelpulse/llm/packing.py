@@ -31,6 +31,7 @@ from reelpulse.llm.tokens import text_encoder
 
 SMALL_PART = 8  # lengths up to an eighth of a sequence are small
 GROUPS = 8192
+TEXTS_AT_ONCE = 4000
 
 
 def token_pieces(
@@ -42,7 +43,7 @@ def token_pieces(
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition)
-        for part in parts:
+        for part in (p.slice(at, TEXTS_AT_ONCE) for p in parts for at in range(0, p.num_rows, TEXTS_AT_ONCE)):
             rows: list[tuple[int, int, int, int, int]] = []
             for key_value, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                 data = memoryview(ids + end)
