@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -324,13 +325,15 @@ def tracker_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 def comment_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the comment extract into the persistent comment table and return the table."""
     table = comments.comment_table(spark, work_folder(spark, root, "comment_table"))
-    comments.upsert_comments(table, Tracker(spark, root).task_comment, batch_number=0)
+    comments.upsert_extract(table, Tracker(spark, root).task_comment)
     return table.read()
 
 
 def report_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the five main reports as JSON records per project; records written per report and project."""
-    t = Tracker(spark, root)
+    # The joins that four of the reports share are done once, in a folder of this run.
+    star = relations.write_shared_tasks(Tracker(spark, root), f"{work_folder(spark, root, 'export_tasks')}/{uuid.uuid4().hex}")
+    t = Tracker(spark, root, shared_tasks=star)
     reports = {
         "project_summary": projects.project_summary(t),
         "shot_data": shots.shot_groups(t),

@@ -166,12 +166,12 @@ def tasks_of_named_projects(t: Tracker, names: DataFrame) -> Tracker:
     """The tracker with its tasks cut to the projects whose name is in ``names`` (first column).
 
     The matching project ids come from the fixed-size project table, so they
-    are broadcast into a semi-join on the task scan: a page that shows one
+    enter a semi-join on the task scan: a page that shows one
     project reads and joins only that project's tasks.
     """
     chosen = names.select(F.col(names.columns[0]).alias("name"))
     ids = t.project.join(chosen, "name", "left_semi").select(F.col("id").alias("project_id"))
-    return t.with_table("task", t.task.join(F.broadcast(ids), "project_id", "left_semi"))
+    return t.with_table("task", t.task.join(ids, "project_id", "left_semi"))
 
 
 def open_work(df: DataFrame) -> DataFrame:

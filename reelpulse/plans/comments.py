@@ -174,6 +174,12 @@ def upsert_comments(table: KeyedBatchTable, batch: DataFrame, batch_number: int)
     table.write_batch(latest_versions(batch), batch_number)
 
 
+def upsert_extract(table: KeyedBatchTable, extract: DataFrame) -> None:
+    """Merge a whole comment extract; one with the same rows as an earlier one changes nothing."""
+    row = extract.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*extract.columns)), F.sum(F.hash(*extract.columns))).first()
+    table.write_named_batch(latest_versions(extract), ":".join(map(str, row)))
+
+
 # DuckDB statement of the latest comment versions.
 LATEST_COMMENTS_SQL = """
 select * from task_comment

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelpulse.session import checkpoint_dir
+
 # Folder name of the project partition inside a report folder.
 PROJECT_FOLDER = "project_folder"
+# The tables hold microseconds; the writer's default format would cut them.
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def export_report(df: DataFrame, out_root: str, report: str) -> DataFrame:
@@ -32,31 +36,26 @@ def export_report(df: DataFrame, out_root: str, report: str) -> DataFrame:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PROJECT_FOLDER)
+        .option("timestampNTZFormat", EXACT_TIME)
+        .option("timestampFormat", EXACT_TIME)
         .json(path)
     )
     schema = StructType(df.schema.fields + [StructField(PROJECT_FOLDER, StringType())])
     return df.sparkSession.read.schema(schema).option("basePath", path).json(path)
 
 
-def written_counts(spark, out_root: str, report: str) -> DataFrame:
-    """Records written per project folder of one report, read back from the folders themselves.
+def export_reports(reports: Mapping[str, DataFrame], out_root: str) -> DataFrame:
+    """Export several reports; one row per (report, project) with the number of records written.
 
-    Only the folder (partition) column is read, so the JSON records are
-    counted without being parsed.
+    Each report is computed once and kept in the checkpoint folder. Both the
+    records and the counts come from there, so folders that an earlier run
+    left for other projects are not counted.
     """
-    path = f"{out_root.rstrip('/')}/report={report}"
-    folders = StructType([StructField(PROJECT_FOLDER, StringType())])
-    back = spark.read.schema(folders).option("basePath", path).json(path)
-    return back.groupBy(F.lit(report).alias("report"), F.col(PROJECT_FOLDER).alias("project")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
-def export_reports(reports: Mapping[str, DataFrame], out_root: str) -> DataFrame:
-    """Export several reports; one row per (report, project) with the number of records written."""
     counts = None
     for name, df in reports.items():
-        export_report(df, out_root, name)
-        per_project = written_counts(df.sparkSession, out_root, name)
+        checkpoint_dir(df.sparkSession)
+        rows = df.checkpoint()
+        export_report(rows, out_root, name)
+        per_project = rows.groupBy(F.lit(name).alias("report"), "project").agg(F.count(F.lit(1)).alias("rows"))
         counts = per_project if counts is None else counts.unionByName(per_project)
     return counts

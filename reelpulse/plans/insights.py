@@ -95,12 +95,14 @@ def project_status_breakdown(t: Tracker) -> DataFrame:
 
 def artist_workload(t: Tracker) -> DataFrame:
     """Per assigned person: open tasks, estimated days and tasks flagged red."""
-    pairs = assignee_pairs(open_scheduled_tasks(t), t)
-    return pairs.groupBy("person_id", "artist").agg(
+    # Sums per person come before the names: a service account costs a row per task of the shuffle.
+    assigned = open_scheduled_tasks(t).withColumn("person_id", F.explode(F.array_distinct("assignees")))
+    sums = assigned.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.coalesce(F.sum(estimate_days("estimation")), F.lit(0.0)).alias("estimate_days"),
         F.count_if(F.col("calc_status_color") == "red").alias("red_tasks"),
     )
+    return sums.join(people(t), "person_id").select("person_id", "artist", "tasks", "estimate_days", "red_tasks")
 
 
 def department_due_load(t: Tracker) -> DataFrame:
@@ -314,17 +316,17 @@ def artist_daily_load(t: Tracker) -> DataFrame:
         .withColumns({"first_day": F.col("start_date").cast("date"), "last_day": F.col("due_date").cast("date")})
         .where(F.col("last_day") >= F.col("first_day"))
     )
-    pairs = assignee_pairs(rows, t)
+    assigned = rows.withColumn("person_id", F.explode(F.array_distinct("assignees")))
     span = F.datediff("last_day", "first_day") + 1
-    spread = pairs.select(
+    spread = assigned.select(
         "person_id",
-        "artist",
         F.explode(F.sequence("first_day", "last_day")).alias("day"),
         (F.coalesce(estimate_days("estimation"), F.lit(0.0)) / span).alias("share"),
     )
-    return spread.groupBy("person_id", "artist", "day").agg(
+    sums = spread.groupBy("person_id", "day").agg(
         F.count(F.lit(1)).alias("tasks"), F.sum("share").alias("estimate_days")
     )
+    return sums.join(people(t), "person_id").select("person_id", "artist", "day", "tasks", "estimate_days")
 
 
 def shot_frame_progress(t: Tracker) -> DataFrame:

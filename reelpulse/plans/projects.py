@@ -20,12 +20,12 @@ def task_counts(t: Tracker, project_ids: DataFrame | None = None) -> DataFrame:
     """Per project_id: all task rows and those whose status is done.
 
     ``project_ids`` (a ``project_id`` column drawn from the fixed-size project
-    table, so broadcast) restricts the scan to those projects' tasks.
+    table) restricts the scan to those projects' tasks.
     """
     done = t.task_status.select(F.col("id").alias("task_status_id"), "is_done")
     tasks = t.task.select("project_id", "task_status_id")
     if project_ids is not None:
-        tasks = tasks.join(F.broadcast(project_ids), "project_id", "left_semi")
+        tasks = tasks.join(project_ids, "project_id", "left_semi")
     return (
         tasks.join(done, "task_status_id", "left")
         .groupBy("project_id")

@@ -56,17 +56,18 @@ def refresh_shot_report(t: Tracker, store: VersionedTable) -> bool:
         F.max("last_update").alias("mark"), F.bit_xor("digest").alias("digest"), F.sum("tasks").alias("tasks")
     ).first()
     mark = total["mark"].isoformat() if total["mark"] is not None else ""
-    batch_id = f"through:{mark}:{total['tasks']}:{total['digest']}"
-    if store.last_commit() is None:
+    # Named after the version it follows: the tracker may return to an earlier state.
+    last = store.last_commit()
+    batch_id = f"after:{last[0] if last else 0}:through:{mark}:{total['tasks']}:{total['digest']}"
+    if last is None:
         return store.commit(shot_groups(t), batch_id=batch_id, note=mark, parts={FINGERPRINTS: current})
     changed = changed_projects(current, store.read(FINGERPRINTS)).persist()
     if changed.isEmpty():
         return False
-    # Only the changed projects' tasks enter the joins and the aggregation. The
-    # set holds at most one row per project, a fixed-size lookup, so it is broadcast.
-    tasks = t.task.join(F.broadcast(changed), "project_id", "left_semi")
+    # Only the changed projects' tasks enter the joins and the aggregation.
+    tasks = t.task.join(changed, "project_id", "left_semi")
     fresh = shot_groups(t.with_table("task", tasks))
-    kept = store.read().join(F.broadcast(changed), "project_id", "left_anti")
+    kept = store.read().join(changed, "project_id", "left_anti")
     content = kept.unionByName(fresh.select(*kept.columns))
     return store.commit(content, batch_id=batch_id, note=mark, parts={FINGERPRINTS: current})
 

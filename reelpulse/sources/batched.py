@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COLUMN = "batch"
 BASE_COLUMN = "base"
@@ -49,6 +50,27 @@ class KeyedBatchTable:
             f"{self.root}/batches/{BATCH_COLUMN}={batch:020d}"
         )
 
+    def write_named_batch(self, rows: DataFrame, name: str) -> None:
+        """Store rows as the next batch, unless a batch of that name was stored before.
+
+        The name is recorded after the rows, so a write that was stopped is
+        done again under the same number.
+        """
+        log = StructType([StructField(BATCH_COLUMN, LongType()), StructField("name", StringType())])
+        try:
+            known = self.spark.read.schema(log).parquet(f"{self.root}/_names")
+            last = known.agg(F.max(BATCH_COLUMN).alias("last"), F.max(F.col("name") == name).alias("seen")).first()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            last = None
+        if last and last["seen"]:
+            return
+        number = 0 if last is None or last["last"] is None else last["last"] + 1
+        self.write_batch(rows, number)
+        record = self.spark.createDataFrame([(number, name)], log)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_names")
+
     def _folders(self, sub: str, column: str) -> DataFrame:
         schema = StructType(self.schema.fields + [StructField(column, LongType())])
         path = f"{self.root}/{sub}"

@@ -2,15 +2,14 @@
 
 A snapshot is written as a new version folder ``<root>/<version>/<table>.parquet``
 and committed by appending one row to ``<root>/_commits``; readers open the
-newest committed version, so a half-written version is never read. The
-content of a version is a pure function of the extract, so rerunning a
-stopped load rewrites the same files and commits the same version.
+newest committed version, so a half-written version is never read. Every load
+writes a version of its own, so a load that stops, or runs again, leaves the
+committed ones as they are.
 """
 
 from __future__ import annotations
 
-import hashlib
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -27,7 +26,7 @@ LOAD_REPORT_SCHEMA = StructType(
     ]
 )
 
-COMMIT_SCHEMA = StructType([StructField("version", StringType()), StructField("committed_at", StringType())])
+COMMIT_SCHEMA = StructType([StructField("version", StringType()), StructField("number", LongType())])
 
 
 def clean_table(name: str, df: DataFrame) -> DataFrame:
@@ -37,12 +36,19 @@ def clean_table(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def version_of(source_root: str) -> str:
-    """Version name of the snapshot of one extract folder: rerunning a load rewrites the same version."""
-    return "v" + hashlib.sha256(source_root.rstrip("/").encode()).hexdigest()[:16]
+def _last_number(spark: SparkSession, snapshot_root: str) -> tuple[int, str | None]:
+    """Number and version of the newest commit; 0 before the first."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{snapshot_root.rstrip('/')}/_commits")
+        row = commits.agg(F.max(F.struct("number", "version")).alias("last")).first()["last"]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        row = None
+    return (row["number"], row["version"]) if row else (0, None)
 
 
-def write_snapshot(spark: SparkSession, source_root: str, snapshot_root: str, version: str | None = None) -> DataFrame:
+def write_snapshot(spark: SparkSession, source_root: str, snapshot_root: str) -> DataFrame:
     """Validate every tracker table, write the cleaned snapshot, commit it and report row counts.
 
     A table whose stored columns or types differ from the declared schema is
@@ -51,7 +57,8 @@ def write_snapshot(spark: SparkSession, source_root: str, snapshot_root: str, ve
     """
     for name, schema in TRACKER_SCHEMAS.items():
         check_schema(spark, table_path(source_root, name), schema)
-    version = version or version_of(source_root)
+    number = _last_number(spark, snapshot_root)[0] + 1
+    version = f"v{number:010d}"
     target = f"{snapshot_root.rstrip('/')}/{version}"
     source = Tracker(spark, source_root)
     counts = []
@@ -60,18 +67,17 @@ def write_snapshot(spark: SparkSession, source_root: str, snapshot_root: str, ve
         clean_table(name, raw).write.mode("overwrite").parquet(table_path(target, name))
         kept = spark.read.schema(TRACKER_SCHEMAS[name]).parquet(table_path(target, name))
         counts.append((name, raw.count(), kept.count()))
-    commit = spark.createDataFrame([(version, "committed")], COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(version, number)], COMMIT_SCHEMA)
     commit.write.mode("append").parquet(f"{snapshot_root.rstrip('/')}/_commits")
     return spark.createDataFrame(counts, LOAD_REPORT_SCHEMA)
 
 
 def latest_snapshot(spark: SparkSession, snapshot_root: str) -> str:
     """Folder of the newest committed snapshot version (a tracker root for :class:`Tracker`)."""
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{snapshot_root.rstrip('/')}/_commits")
-    row = commits.select(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
+    version = _last_number(spark, snapshot_root)[1]
+    if version is None:
         raise FileNotFoundError(f"no committed snapshot under {snapshot_root}")
-    return f"{snapshot_root.rstrip('/')}/{row['v']}"
+    return f"{snapshot_root.rstrip('/')}/{version}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

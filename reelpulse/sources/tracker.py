@@ -42,11 +42,15 @@ def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
 
     Only Parquet footers are read, so the check costs no scan of the data.
     """
-    stored = spark.read.parquet(path).schema
-    if _shape(stored) != _shape(declared):
-        missing = sorted(set(_shape(declared)) - set(_shape(stored)))
-        extra = sorted(set(_shape(stored)) - set(_shape(declared)))
-        raise SchemaMismatch(f"{path}: expected {missing} not found, unexpected {extra}")
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    # One file's footer stands for the folder unless every file is asked.
+    for file in files if len(files) > 1 else [path]:
+        stored = spark.read.parquet(file).schema
+        if _shape(stored) != _shape(declared):
+            missing = sorted(set(_shape(declared)) - set(_shape(stored)))
+            extra = sorted(set(_shape(stored)) - set(_shape(declared)))
+            raise SchemaMismatch(f"{file}: expected {missing} not found, unexpected {extra}")
 
 
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
