@@ -87,7 +87,7 @@ FORMS = (
     (3, 0.9, "(?:subject to|governed by|covered by|permitted by) (?:the )?(?:terms of )?(?:the )?{name}"),
     (2, 0.85, "opensource org licen[cs]es {short}"),
     (1, 0.6, "{name}"),
-)
+)
 
 # A text with none of these holds no licence statement.
 GATE = (b"license", b"licence", b"licensed", b"licenced", b"cc0", b"creative", b"attribution")

@@ -59,7 +59,7 @@ def domain_cues(
         .select("id", "domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
     )
     # The empty word stands for the document itself: each is counted once under it.
-    one = lambda d: F.count(F.when(F.col("domain") == d, 1))
+    one = lambda d: F.count(F.when(F.col("domain") == d, 1))
     counts = durable(
         words.where(F.col("word") != "")
         .union(picked.select("id", "domain", F.lit("")))
@@ -134,7 +134,7 @@ def fit_rates(
     """
     n, goal = len(targets), np.array(targets, dtype=float) / sum(targets)
     members = durable(members.withColumn("rate", F.lit(1.0)))
-    part = lambda k: F.col("tokens") * F.col("posterior")[k]
+    part = lambda k: F.col("tokens") * F.col("posterior")[k]
     sums = members.agg(
         *[F.coalesce(F.sum(part(k)), F.lit(0.0)) for k in range(n)],
         *[F.coalesce(F.sum(part(j) * F.col("posterior")[k]), F.lit(0.0)) for j in range(n) for k in range(n)],

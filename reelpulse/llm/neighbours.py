@@ -170,7 +170,7 @@ def nearest_neighbours(
         few.groupBy("v").agg(F.min("id").alias("first"), F.sort_array(F.collect_list("id")).alias("ids"))
         .join(asked, "v", "left")
         .select("first", "v", "ids", F.coalesce("asked", F.lit(False)).alias("asked"))
-    )
+    )
     total = distinct.count()
     learned = distinct.select("v", F.xxhash64("first").alias("h")).orderBy("h").limit(sample).select("v").toArrow()
     x = _matrix(learned["v"], width)
@@ -193,7 +193,7 @@ def nearest_neighbours(
     filed = routed.select(F.get("parts", F.lit(0)).alias("part"), F.col("first").alias("entry"), F.col("v").alias("u"), "ids")
     visiting = routed.where("asked").select(F.explode("parts").alias("part"), "first", "v")
     # Large parts, and many queries of one part, are cut into blocks that are compared two by two.
-    blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+    blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
     cuts = durable(blocks(filed, "nr").join(blocks(visiting, "nq"), "part"))
 
     def dealt(df: DataFrame, by: str, own: str, other: str) -> DataFrame:

@@ -204,4 +204,4 @@ def pack_documents(
             (F.col("first_sequence") + F.floor(step / F.col("together"))).cast("long").alias("sequence_id"),
             (F.col("first_offset") + F.pmod(step, F.col("together")) * F.col("length")).cast("long").alias("offset"),
         )
-    )
+    )

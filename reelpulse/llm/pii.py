@@ -234,16 +234,16 @@ class SpanField:
 
 def _example(rng: random.Random) -> tuple[str, list[Span]]:
     """A made-up sentence for training, with at most two labelled spans. None of its data is real."""
-    word = lambda: "".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9)))
-    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
-    host = lambda dot: dot.join([word() + rng.choice(["", number(1)]), "example", rng.choice(["com", "org", "net"])])
+    word = lambda: "".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9)))
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    host = lambda dot: dot.join([word() + rng.choice(["", number(1)]), "example", rng.choice(["com", "org", "net"])])
 
     def card() -> str:
         body = number(15)
         digits = next(body + str(d) for d in range(10) if luhn(body + str(d)))
         return rng.choice([digits, " ".join(digits[k : k + 4] for k in range(0, 16, 4))])
 
-    secret = lambda: rng.choice([
+    secret = lambda: rng.choice([
         "".join(rng.choice("0123456789abcdef") for _ in range(rng.choice([32, 40, 64]))),
         "".join(rng.choice("abcDEFghJK0123456789") for _ in range(rng.randint(20, 40))),
     ])
@@ -318,7 +318,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = lambda spans: [dict(zip(("kind", "start", "stop"), s)) for s in spans]
+        named = lambda spans: [dict(zip(("kind", "start", "stop"), s)) for s in spans]
         for part in parts:
             found = [personal_spans(t.as_py() or "", field) for t in part.column(1)]
             yield pa.record_batch(

@@ -25,7 +25,7 @@ STOP_WORDS = (
     "der", "die", "das", "und", "den", "mit", "von", "ist", "nicht", "ein",
     "le", "la", "les", "de", "et", "des", "un", "une", "que", "pour",
     "el", "los", "y", "en", "se", "por", "con", "no", "una", "su",
-)
+)
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         F.when(blank, F.array().cast("array<string>")).otherwise(F.split(core, BLANK_RUN)).alias("words"),
         F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("lines"),
     )
-    count = lambda pattern: F.regexp_count("body", F.lit(pattern)).cast("long")
+    count = lambda pattern: F.regexp_count("body", F.lit(pattern)).cast("long")
     return lists.select(
         F.col(key),
         F.size("words").cast("long").alias("n_words"),
@@ -139,8 +139,8 @@ def quality_verdicts(
 ) -> DataFrame:
     """Measures of every document, the names of the rules it breaks, and whether it is kept."""
     measured = text_measures(docs, key, text)
-    per_word = lambda c: F.col(c) / F.greatest("n_words", F.lit(1))
-    per_line = lambda c: F.col(c) / F.greatest("n_lines", F.lit(1))
+    per_word = lambda c: F.col(c) / F.greatest("n_words", F.lit(1))
+    per_line = lambda c: F.col(c) / F.greatest("n_lines", F.lit(1))
     ratios = {
         "mean_word_length": per_word("word_chars"),
         "symbol_ratio": per_word("n_symbols"),

@@ -37,7 +37,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     write_archives(page_records(read_table(spark, root, "pages")), folder)
     columns = "record_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
-    page = lambda c: F.regexp_extract(c, r"page:(-?\d+)", 1)
+    page = lambda c: F.regexp_extract(c, r"page:(-?\d+)", 1)
     return read_archives(spark, folder, columns).select(
         page("record_id").cast("long").alias("page_id"),
         "payload_bytes",
@@ -58,7 +58,7 @@ def _joined_spans(spans: Column) -> Column:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = find_personal_data(read_table(spark, root, "documents"))
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         F.col("id").alias("doc_id"),
         *[count(k).alias(f"n_{k}") for k in BASE_KINDS],

@@ -174,7 +174,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
         keys, number = np.unique(keys), table["grp"][0].as_py()
         bounds = np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)
         cuts, block_cuts = np.searchsorted(keys, bounds), np.searchsorted(aligned, bounds)
-        short = lambda x: x.astype(np.uint32).tobytes()
+        short = lambda x: x.astype(np.uint32).tobytes()
         found = np.flatnonzero(np.diff(cuts)).tolist()
         return _table(
             [

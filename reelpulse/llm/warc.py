@@ -258,7 +258,7 @@ def page_records(
     # Only payloads that repeat are looked up, and only their digests meet: pages are dealt out by their own key.
     repeated = firsts.where("n > 1").drop("n")
     revisits = digests.join(repeated, "digest").where("page != first").groupBy("page").agg(F.first("first").alias("first"))
-    urn = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
+    urn = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     again = F.col("first").isNotNull()
     return rows.join(revisits, "page", "left").select(
         urn(F.col("page")).alias("record_id"),

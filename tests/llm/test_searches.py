@@ -33,7 +33,7 @@ def test_repeated_passages(spark, odd_docs, no_docs, monkeypatch, window):
     monkeypatch.setattr(substrings, "GROUP_BYTES", 3000)  # many groups even for few documents
     monkeypatch.setattr(substrings, "BUCKET_WORDS", 300)
     rng = random.Random(window)
-    word = lambda: "".join(rng.choices("abcdé", k=3))
+    word = lambda: "".join(rng.choices("abcdé", k=3))
     shared = [" ".join(word() for _ in range(n)) for n in (window - 1, window, window + 7, 60)]
     texts = [" ".join(rng.choice([word(), word(), rng.choice(shared)]) for _ in range(12)) for _ in range(120)]
     rows = list(enumerate(texts))

@@ -13,7 +13,7 @@ from reelpulse.llm.licenses import SIGNATURES, scan_licenses, scan_text
 from reelpulse.llm.pii import base_spans, find_personal_data, luhn, mask_personal_data, personal_spans, trained_field
 from reelpulse.llm.quality import passing_documents, quality_verdicts
 
-from conftest import PROSE  # noqa: I001
+PROSE = "the people of the town went to the river and sat in the shade of an old tree"
 
 
 def plain_measures(text: str | None) -> tuple:
