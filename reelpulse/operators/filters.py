@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # Length of the due-date windows, in days.
 WINDOW_DAYS = 14
 
+
 def ntz_literal(value: dt.datetime) -> Column:
     """A wall-clock timestamp literal without time zone.
 
@@ -96,13 +97,6 @@ def within(column: str, low: float, high: float) -> Column:
     return F.coalesce(F.col(column).between(F.lit(low), F.lit(high)), F.lit(False))
 
 
-def number_filter(df: DataFrame, *conditions: Column) -> DataFrame:
-    """Keep rows passing every grid number condition."""
-    for c in conditions:
-        df = df.where(c)
-    return df
-
-
 def text_contains(df: DataFrame, column: str, text: str, ignore_case: bool = True) -> DataFrame:
     """Grid text filter: keep rows whose column contains ``text``; null fails; no trimming."""
     if ignore_case:
@@ -126,8 +120,3 @@ def facet_options(df: DataFrame, facets: Mapping[str, str]) -> DataFrame:
         ]
     )
     return df.select(F.inline(pairs)).distinct()
-
-
-def distinct_values(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """Distinct values of one column, e.g. the choices left for a dependent facet."""
-    return df.select(F.col(column).alias(alias or column)).distinct()

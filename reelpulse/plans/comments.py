@@ -32,14 +32,8 @@ TASK_COMMENTS_COLUMNS = [
 ]
 
 
-def assigned_task_ids(t: Tracker) -> DataFrame:
-    """Ids of tasks with at least one assignee that matches a person (one row per pair)."""
-    listed = t.task.select(F.col("id").alias("task_id"), F.explode(F.col("assignees")).alias("person_id"))
-    return listed.join(people(t).select("person_id"), "person_id", "left_semi").select("task_id")
-
-
 def commented_shot_tasks(t: Tracker) -> DataFrame:
-    """Tasks whose comments the comment log shows.
+    """Tasks whose comments the comment log shows, one row per task.
 
     Open projects, shots under a scene under an episode, a department on the
     task type, and at least one assignee who exists. Canceled shots and
@@ -48,7 +42,8 @@ def commented_shot_tasks(t: Tracker) -> DataFrame:
     rows = in_shot_tree(task_star(t)).where(
         (F.col("project_status") == OPEN_PROJECT_STATUS) & F.col("department").isNotNull()
     )
-    return rows.join(assigned_task_ids(t), "task_id", "left_semi")
+    assigned = rows.withColumn("person_id", F.explode("assignees")).drop("assignees")
+    return assigned.join(people(t), "person_id", "left_semi").drop("person_id").dropDuplicates(["task_id"])
 
 
 def task_comments(t: Tracker) -> DataFrame:
@@ -186,43 +181,6 @@ select * from task_comment
 qualify row_number() over (partition by id order by updated_at desc) = 1
 """
 
-TASK_COMMENTS_SQL = f"""
-with c as ({LATEST_COMMENTS_SQL}),
-cp as (select c.*, unnest(case when previews is null or len(previews) = 0 then [null::bigint]
-                               else previews end) as preview_file_id from c),
-assigned as (select distinct t.id from (select id, unnest(assignees) as pid from task) t
-             join person pe on pe.id = t.pid)
-select distinct p.name as project, d.name as department, ep.name as episode, sc.name as scene,
-       sh.name as shot, tt.name as task_type, tt.priority as task_priority, ts.name as task_status,
-       t.start_date as task_start_date, t.due_date as task_end_date,
-       cp.text as comment_text, cp.data as comment_data, cp.checklist as comment_checklist,
-       cp.preview_file_id, tt.color as task_type_color, ts.color as task_status_color,
-       strpos(cp.text, 'Artist: ')::integer as artpost, t.last_comment_date
-from cp
-join task t on t.id = cp.object_id
-join entity sh on sh.id = t.entity_id
-join entity sc on sc.id = sh.parent_id
-join entity ep on ep.id = sc.parent_id
-join project p on p.id = t.project_id
-join project_status ps on ps.id = p.project_status_id
-join entity_type et on et.id = sh.entity_type_id
-join task_status ts on ts.id = t.task_status_id
-join task_type tt on tt.id = t.task_type_id
-join department d on d.id = tt.department_id
-where ps.name = 'Open' and t.id in (select id from assigned)
-"""
-
-TASK_COMMENT_TIMELINE_SQL = f"""
-select project, episode, department, task_type, task_status,
-       cast(task_start_date as date) as start_day, cast(task_end_date as date) as end_day,
-       count(*) as "rows", coalesce(sum(task_priority), 0)::bigint as task_priority,
-       coalesce(sum(artpost), 0)::bigint as artpost
-from ({TASK_COMMENTS_SQL})
-where project is not null and episode is not null and department is not null and task_type is not null
-  and task_status is not null and task_start_date is not null and task_end_date is not null
-group by all
-"""
-
 ARTIST_TAG_POSITIONS_SQL = f"""
 select id as comment_id, strpos(text, 'Artist: ')::integer as artpost from ({LATEST_COMMENTS_SQL})
 """
@@ -240,10 +198,7 @@ with counts as (select person_id, count(*) as comments from ({LATEST_COMMENTS_SQ
 ranked as (select row_number() over (order by comments desc, person_id)::integer as rank, person_id, comments
            from counts)
 select r.rank, r.person_id,
-       case when pe.id is null then null else
-         coalesce(pe.first_name, '') ||
-         case when pe.first_name is not null and pe.last_name is not null then ' ' else '' end ||
-         coalesce(pe.last_name, '') end as artist,
+       case when pe.id is not null then concat_ws(' ', pe.first_name, pe.last_name) end as artist,
        r.comments
 from ranked r left join person pe on pe.id = r.person_id
 where r.rank <= 10

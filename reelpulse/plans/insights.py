@@ -18,8 +18,7 @@ from reelpulse.functions.columns import (
     estimate_days,
     percent,
     schedule_columns,
-    status_color,
-    status_description,
+    schedule_state,
 )
 from reelpulse.operators.filters import ntz_literal
 from reelpulse.operators.joins import left_join_spread_nulls
@@ -76,10 +75,7 @@ def open_scheduled_tasks(t: Tracker) -> DataFrame:
         .where((F.col("project_status") == OPEN_PROJECT_STATUS) & ~F.col("task_status").eqNullSafe(F.lit(OMIT_STATUS)))
         .join(ents.where(F.col("canceled") == F.lit(False)), "entity_id")
     )
-    description = status_description("task_status", "real_start_date", "start_date", "due_date", "end_date")
-    return rows.withColumns({"status_description": description}).withColumn(
-        "calc_status_color", status_color("status_description")
-    )
+    return rows.withColumns(schedule_state("task_status", "real_start_date", "start_date", "due_date", "end_date"))
 
 
 def project_status_breakdown(t: Tracker) -> DataFrame:
@@ -215,8 +211,7 @@ group by project_id, project, status_description
 
 ARTIST_WORKLOAD_SQL = f"""
 select pe.id as person_id,
-       coalesce(pe.first_name, '') || case when pe.first_name is not null and pe.last_name is not null
-         then ' ' else '' end || coalesce(pe.last_name, '') as artist,
+       concat_ws(' ', pe.first_name, pe.last_name) as artist,
        count(*) as tasks, coalesce(sum(o.estimation / 60.0 / 8.0), 0)::double as estimate_days,
        count(*) filter (where o.calc_status_color = 'red') as red_tasks
 from (select *, unnest(list_distinct(assignees)) as pid from ({OPEN_SCHEDULED_TASKS_SQL})) o
@@ -239,8 +234,7 @@ with red as (select o.*, tt.name as task_type from ({OPEN_SCHEDULED_TASKS_SQL})
              join task_type tt on tt.id = o.task_type_id where o.calc_status_color = 'red'),
 named as (
   select r.task_id, pe.id as pid,
-         coalesce(pe.first_name, '') || case when pe.first_name is not null and pe.last_name is not null
-           then ' ' else '' end || coalesce(pe.last_name, '') as artist
+         concat_ws(' ', pe.first_name, pe.last_name) as artist
   from (select task_id, unnest(list_distinct(assignees)) as person_id from red) r
   join person pe on pe.id = r.person_id
 )
@@ -359,8 +353,7 @@ group by all
 ARTIST_DAILY_LOAD_SQL = f"""
 with pairs as (
   select o.*, pe.id as person_id,
-         coalesce(pe.first_name, '') || case when pe.first_name is not null and pe.last_name is not null
-           then ' ' else '' end || coalesce(pe.last_name, '') as artist,
+         concat_ws(' ', pe.first_name, pe.last_name) as artist,
          cast(o.start_date as date) as first_day, cast(o.due_date as date) as last_day
   from (select *, unnest(list_distinct(assignees)) as pid from ({OPEN_SCHEDULED_TASKS_SQL})) o
   join person pe on pe.id = o.pid
@@ -372,30 +365,6 @@ from pairs, unnest(generate_series(first_day, last_day, interval 1 day)) as d(da
 group by all
 """
 
-SHOT_FRAME_PROGRESS_SQL = """
-with rows as (
-  select p.id as project_id, p.name as project, ep.id as episode_id, ep.name as episode, sh.id as entity_id,
-         case when sh.name = 'sh000' then 0 else coalesce(sh.nb_frames, 0) end as frames, ts.is_done
-  from task t
-  join entity sh on sh.id = t.entity_id
-  join entity sc on sc.id = sh.parent_id
-  join entity ep on ep.id = sc.parent_id
-  join project p on p.id = t.project_id
-  join project_status ps on ps.id = p.project_status_id
-  join entity_type et on et.id = sh.entity_type_id
-  join task_status ts on ts.id = t.task_status_id
-  join task_type tt on tt.id = t.task_type_id
-  where ps.name = 'Open' and sh.canceled = false and ts.name <> 'Omit' and et.name = 'Shot'
-),
-per_shot as (
-  select project_id, project, episode_id, episode, entity_id, any_value(frames) as frames, bool_and(is_done) as done
-  from rows group by all
-)
-select project_id, project, episode_id, episode, count(*) as shots, count(*) filter (where done) as done_shots,
-       sum(frames)::bigint as frames, coalesce(sum(frames) filter (where done), 0)::bigint as done_frames
-from per_shot group by all
-"""
-
 
 def retake_rate_by_task_type(t: Tracker) -> DataFrame:
     """Per open project and task type: tasks, tasks sent back at least once, their share, mean retakes.

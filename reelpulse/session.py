@@ -39,13 +39,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for durable intermediate tables, stream checkpoints and snapshots.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. Where
-    that is unset, a ``_reelpulse`` folder under the session's warehouse
-    (``spark.sql.warehouse.dir``, shared by design) is used and registered as
-    the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    that is unset, a ``_reelpulse`` folder under the session's warehouse is used
+    and registered as the checkpoint folder, so ``DataFrame.checkpoint`` works
+    too. On a cluster a warehouse on a local file system is refused: each
+    executor would write to its own disk.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        on_one_machine = spark.sparkContext.master.startswith("local")
+        if not on_one_machine and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise ValueError(f"set spark.checkpoint.dir to a folder all executors share; {warehouse} may be local")
         value = f"{warehouse}/_reelpulse"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value.rstrip("/") + "/rdd")
