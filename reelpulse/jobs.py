@@ -15,7 +15,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import relations
-from reelpulse.plans import artists, assets, comments, export, insights, projects, quality, shots
+from reelpulse.operators.filters import Facets
+from reelpulse.plans import (
+    artists,
+    assets,
+    comments,
+    export,
+    forecast,
+    insights,
+    planning,
+    projects,
+    publish,
+    quality,
+    reviews,
+    shots,
+    timelines,
+)
 from reelpulse.session import checkpoint_dir
 from reelpulse.sources.snapshot import write_snapshot, write_table
 from reelpulse.sources.tracker import Tracker, stream_path
@@ -74,7 +89,7 @@ def project_done_timeline(spark: SparkSession, root: str) -> DataFrame:
     return projects.project_done_timeline(Tracker(spark, root))
 
 
-# Reference time of the due-date windows and staleness checks of the jobs.
+# Reference time of jobs that are given none.
 AS_OF = dt.datetime(2025, 6, 1)
 
 
@@ -109,14 +124,14 @@ def project_details(spark: SparkSession, root: str) -> DataFrame:
     return shots.project_details(Tracker(spark, root))
 
 
-def due_now(spark: SparkSession, root: str) -> DataFrame:
+def due_now(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Shot groups due within two weeks of the reference time."""
-    return shots.due_now(Tracker(spark, root), AS_OF)
+    return shots.due_now(Tracker(spark, root), as_of)
 
 
-def due_last_week(spark: SparkSession, root: str) -> DataFrame:
+def due_last_week(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Shot groups due two weeks or more ago, or started since."""
-    return shots.due_last_week(Tracker(spark, root), AS_OF)
+    return shots.due_last_week(Tracker(spark, root), as_of)
 
 
 def due_reset(spark: SparkSession, root: str) -> DataFrame:
@@ -150,9 +165,9 @@ def shot_page(spark: SparkSession, root: str) -> DataFrame:
     return shots.shot_page(Tracker(spark, root), number=3, size=20)
 
 
-def project_details_timeline(spark: SparkSession, root: str) -> DataFrame:
+def project_details_timeline(spark: SparkSession, root: str, facets: Facets = None) -> DataFrame:
     """Daily rollup of the project details report."""
-    return shots.project_details_timeline(Tracker(spark, root))
+    return shots.project_details_timeline(Tracker(spark, root), facets)
 
 
 def shot_details_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -165,9 +180,9 @@ def asset_data(spark: SparkSession, root: str) -> DataFrame:
     return assets.asset_data(Tracker(spark, root))
 
 
-def due_next_week(spark: SparkSession, root: str) -> DataFrame:
+def due_next_week(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Asset groups due by two weeks after the reference time."""
-    return assets.due_next_week(Tracker(spark, root), AS_OF)
+    return assets.due_next_week(Tracker(spark, root), as_of)
 
 
 def grid_text_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -195,14 +210,16 @@ def artist_time_extent(spark: SparkSession, root: str) -> DataFrame:
     return artists.artist_time_extent(Tracker(spark, root))
 
 
-def artist_planned_timeline(spark: SparkSession, root: str) -> DataFrame:
+def artist_planned_timeline(
+    spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, facets: Facets = None
+) -> DataFrame:
     """Planned-date rollup of artists' tasks due within two weeks of the reference time."""
-    return artists.artist_planned_timeline(Tracker(spark, root), AS_OF)
+    return artists.artist_planned_timeline(Tracker(spark, root), as_of, facets=facets)
 
 
-def artist_actual_timeline(spark: SparkSession, root: str) -> DataFrame:
+def artist_actual_timeline(spark: SparkSession, root: str, facets: Facets = None) -> DataFrame:
     """Actual-date bars of artists' tasks with the overall range."""
-    return artists.artist_actual_timeline(Tracker(spark, root))
+    return artists.artist_actual_timeline(Tracker(spark, root), facets)
 
 
 def artist_options_for_project(spark: SparkSession, root: str) -> DataFrame:
@@ -226,9 +243,9 @@ def task_comments(spark: SparkSession, root: str) -> DataFrame:
     return comments.task_comments(Tracker(spark, root))
 
 
-def task_comment_timeline(spark: SparkSession, root: str) -> DataFrame:
+def task_comment_timeline(spark: SparkSession, root: str, facets: Facets = None) -> DataFrame:
     """Daily rollup of the comment log."""
-    return comments.task_comment_timeline(Tracker(spark, root))
+    return comments.task_comment_timeline(Tracker(spark, root), facets)
 
 
 def artist_tag_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -281,9 +298,9 @@ def retake_top_shots(spark: SparkSession, root: str) -> DataFrame:
     return insights.retake_top_shots(Tracker(spark, root))
 
 
-def stale_tasks(spark: SparkSession, root: str) -> DataFrame:
+def stale_tasks(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Work-in-progress tasks whose files have not moved for thirty days before the reference time."""
-    return insights.stale_tasks(Tracker(spark, root), AS_OF)
+    return insights.stale_tasks(Tracker(spark, root), as_of)
 
 
 def project_department_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -403,3 +420,62 @@ def shot_frame_progress(spark: SparkSession, root: str) -> DataFrame:
 def retake_rate_by_task_type(spark: SparkSession, root: str) -> DataFrame:
     """Share of tasks sent back and mean retakes per open project and task type."""
     return insights.retake_rate_by_task_type(Tracker(spark, root))
+
+
+def timelines_for_choices(
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, facets: Facets = None
+) -> DataFrame:
+    """Every page's timeline for one reference time (by default now) and one set of choices."""
+    return timelines.timelines_for_choices(Tracker(spark, root), as_of, facets)
+
+
+def department_capacity_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated days due against days that the assigned artists can work, per department and week."""
+    return planning.department_capacity_gap(Tracker(spark, root))
+
+
+def project_burndown(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated days left per open project and week, by plan and in fact."""
+    return planning.project_burndown(Tracker(spark, root))
+
+
+def startable_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Waiting tasks that can start now."""
+    return planning.startable_tasks(Tracker(spark, root))
+
+
+def earliest_finish_forecast(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Earliest possible finish of every unfinished shot and asset."""
+    return planning.earliest_finish_forecast(Tracker(spark, root), as_of)
+
+
+def preview_review_state(spark: SparkSession, root: str) -> DataFrame:
+    """Review state of every preview; links to missing previews are written to a quarantine table."""
+    t = Tracker(spark, root)
+    folder = f"{work_folder(spark, root, 'previews')}/{uuid.uuid4().hex}"
+    shown = write_table(reviews.shown_previews(t), f"{folder}/shown")
+    write_table(reviews.missing_previews(t, shown), f"{folder}/quarantine")
+    return reviews.preview_review_state(t, shown)
+
+
+def status_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """Time that tasks of each type stay in each status; every stay is written to a history table."""
+    t = Tracker(spark, root)
+    folder = f"{work_folder(spark, root, 'status_history')}/{uuid.uuid4().hex}"
+    return reviews.status_bottlenecks(t, write_table(reviews.status_history(t), folder))
+
+
+def nightly_publish(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """All reports and timelines built from one state of the tracker and published together."""
+    folder = work_folder(spark, root, "published")
+    return publish.publish_reports(Tracker(spark, root), folder, as_of, ["Animation", "Lighting"])
+
+
+def task_duration_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted duration of unfinished tasks; the learned model and its error are written to tables."""
+    tasks = forecast.forecast_tasks(Tracker(spark, root))
+    folder = f"{work_folder(spark, root, 'duration_forecast')}/{uuid.uuid4().hex}"
+    model = write_table(forecast.learn_durations(tasks), f"{folder}/model")
+    predicted = write_table(forecast.predict_durations(tasks, model), f"{folder}/predictions")
+    write_table(forecast.forecast_error(predicted), f"{folder}/error")
+    return predicted

@@ -12,6 +12,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Chosen values of each facet column; an absent or empty choice filters nothing.
+Facets = Mapping[str, Iterable[object] | None] | None
+
 # Length of the due-date windows, in days.
 WINDOW_DAYS = 14
 
@@ -51,6 +54,11 @@ def facet_filter(df: DataFrame, facets: Mapping[str, Iterable[object] | None]) -
     return df
 
 
+def chosen_rows(df: DataFrame, facets: Facets) -> DataFrame:
+    """A user's facet choices applied to one page's rows; facets that the page lacks filter nothing there."""
+    return facet_filter(df, {c: v for c, v in (facets or {}).items() if c in df.columns})
+
+
 def due_window(
     df: DataFrame,
     window: str,

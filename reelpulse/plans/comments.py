@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.columns import ARTIST_TAG, artist_tag_position
+from reelpulse.operators.filters import Facets, chosen_rows
 from reelpulse.operators.relations import (
     OPEN_PROJECT_STATUS,
     in_shot_tree,
@@ -81,9 +82,9 @@ def task_comments(t: Tracker) -> DataFrame:
     ).distinct()
 
 
-def task_comment_timeline(t: Tracker) -> DataFrame:
+def task_comment_timeline(t: Tracker, facets: Facets = None) -> DataFrame:
     """Daily rollup of the comment log per project, episode, department, type, status and days."""
-    rows = task_comments(t).withColumns(
+    rows = chosen_rows(task_comments(t), facets).withColumns(
         {"task_priority": F.col("task_priority").cast("bigint"), "artpost": F.col("artpost").cast("bigint")}
     )
     return daily_rollup(

@@ -113,10 +113,15 @@ def department_due_load(t: Tracker) -> DataFrame:
 def late_task_list(t: Tracker) -> DataFrame:
     """Red-flagged open tasks with the sorted list of their assigned artists ('' when none)."""
     red = with_task_type(open_scheduled_tasks(t).where(F.col("calc_status_color") == "red"), t, department=False)
-    listed = red.withColumn("person_id", F.explode_outer(F.array_distinct(F.col("assignees"))))
+    return with_artist_names(red.select("task_id", "project", "task_type", "status_description", "assignees"), t)
+
+
+def with_artist_names(tasks: DataFrame, t: Tracker) -> DataFrame:
+    """Task rows with ``artists``, the sorted names of their assignees, in place of the ids ('' when none)."""
+    listed = tasks.withColumn("person_id", F.explode_outer(F.array_distinct(F.col("assignees"))))
     persons = people(t).withColumnRenamed("person_id", "pid")
     named = left_join_spread_nulls(listed, persons, "person_id", "pid", "task_id")
-    return named.groupBy("task_id", "project", "task_type", "status_description").agg(
+    return named.groupBy(*[c for c in tasks.columns if c != "assignees"]).agg(
         F.array_join(F.array_sort(F.collect_set("artist")), ", ").alias("artists")
     )
 

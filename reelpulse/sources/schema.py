@@ -131,6 +131,21 @@ TASK_COMMENT = _struct(
     ("updated_at", TimestampNTZType()),
 )
 
+DAY_OFF = _struct(
+    ("id", LongType()),
+    ("person_id", LongType()),
+    ("start_date", DateType()),
+    ("end_date", DateType()),
+    ("description", StringType()),
+)
+
+PREVIEW_FILE = _struct(
+    ("id", LongType()),
+    ("revision", IntegerType()),
+    ("extension", StringType()),
+    ("created_at", TimestampNTZType()),
+)
+
 # Table name -> declared schema, in load order (lookups first).
 TRACKER_SCHEMAS: dict[str, StructType] = {
     "project_status": PROJECT_STATUS,
@@ -147,5 +162,10 @@ TRACKER_SCHEMAS: dict[str, StructType] = {
     "task_comment": TASK_COMMENT,
 }
 
+# Tables that only some trackers export; snapshots leave them out.
+EXTRA_SCHEMAS: dict[str, StructType] = {"day_off": DAY_OFF, "preview_file": PREVIEW_FILE}
+
+ALL_SCHEMAS = TRACKER_SCHEMAS | EXTRA_SCHEMAS
+
 # Small, fixed-size lookup tables; everything else grows with the studio.
 LOOKUP_TABLES = ("project_status", "project", "department", "task_type", "task_status", "entity_type")

@@ -36,7 +36,7 @@ def clean_table(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def _last_number(spark: SparkSession, snapshot_root: str) -> tuple[int, str | None]:
+def last_commit(spark: SparkSession, snapshot_root: str) -> tuple[int, str | None]:
     """Number and version of the newest commit; 0 before the first."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{snapshot_root.rstrip('/')}/_commits")
@@ -48,6 +48,17 @@ def _last_number(spark: SparkSession, snapshot_root: str) -> tuple[int, str | No
     return (row["number"], row["version"]) if row else (0, None)
 
 
+def new_version(spark: SparkSession, snapshot_root: str) -> str:
+    """Name of the version that follows the newest committed one."""
+    return f"v{last_commit(spark, snapshot_root)[0] + 1:010d}"
+
+
+def commit_version(spark: SparkSession, snapshot_root: str, version: str) -> None:
+    """Make a fully written version the one that readers open."""
+    commit = spark.createDataFrame([(version, int(version[1:]))], COMMIT_SCHEMA)
+    commit.write.mode("append").parquet(f"{snapshot_root.rstrip('/')}/_commits")
+
+
 def write_snapshot(spark: SparkSession, source_root: str, snapshot_root: str) -> DataFrame:
     """Validate every tracker table, write the cleaned snapshot, commit it and report row counts.
 
@@ -57,8 +68,7 @@ def write_snapshot(spark: SparkSession, source_root: str, snapshot_root: str) ->
     """
     for name, schema in TRACKER_SCHEMAS.items():
         check_schema(spark, table_path(source_root, name), schema)
-    number = _last_number(spark, snapshot_root)[0] + 1
-    version = f"v{number:010d}"
+    version = new_version(spark, snapshot_root)
     target = f"{snapshot_root.rstrip('/')}/{version}"
     source = Tracker(spark, source_root)
     counts = []
@@ -67,14 +77,13 @@ def write_snapshot(spark: SparkSession, source_root: str, snapshot_root: str) ->
         clean_table(name, raw).write.mode("overwrite").parquet(table_path(target, name))
         kept = spark.read.schema(TRACKER_SCHEMAS[name]).parquet(table_path(target, name))
         counts.append((name, raw.count(), kept.count()))
-    commit = spark.createDataFrame([(version, number)], COMMIT_SCHEMA)
-    commit.write.mode("append").parquet(f"{snapshot_root.rstrip('/')}/_commits")
+    commit_version(spark, snapshot_root, version)
     return spark.createDataFrame(counts, LOAD_REPORT_SCHEMA)
 
 
 def latest_snapshot(spark: SparkSession, snapshot_root: str) -> str:
     """Folder of the newest committed snapshot version (a tracker root for :class:`Tracker`)."""
-    version = _last_number(spark, snapshot_root)[1]
+    version = last_commit(spark, snapshot_root)[1]
     if version is None:
         raise FileNotFoundError(f"no committed snapshot under {snapshot_root}")
     return f"{snapshot_root.rstrip('/')}/{version}"

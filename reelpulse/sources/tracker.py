@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelpulse.sources.schema import TRACKER_SCHEMAS
+from reelpulse.sources.schema import ALL_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
     With ``strict`` the stored schema must match exactly (see :func:`check_schema`);
     otherwise Spark reads the declared columns and fails on an incompatible type.
     """
-    schema = TRACKER_SCHEMAS[name]
+    schema = ALL_SCHEMAS[name]
     path = table_path(root, name)
     if strict:
         check_schema(spark, path, schema)
@@ -67,7 +67,7 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
 
 
 class Tracker:
-    """The twelve tables of one tracker folder, read on first use.
+    """The tables of one tracker folder, read on first use.
 
     Attribute access (``tracker.task``) returns the table's DataFrame; the same
     DataFrame object is returned on every access, so plans that use a table
@@ -92,21 +92,21 @@ class Tracker:
         self.root = root
         self.strict = strict
         self.shared_tasks = shared_tasks
-        self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self.frames: dict[str, DataFrame] = dict(overrides or {})
 
     def with_table(self, name: str, df: DataFrame) -> Tracker:
         """The same tracker with one table replaced (e.g. tasks cut to some projects)."""
-        frames = {**self._frames, name: df}
+        frames = {**self.frames, name: df}
         return Tracker(self.spark, self.root, self.strict, overrides=frames)
 
     def table(self, name: str) -> DataFrame:
-        if name not in TRACKER_SCHEMAS:
+        if name not in ALL_SCHEMAS:
             raise KeyError(f"unknown tracker table {name!r}")
-        if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name, self.strict)
-        return self._frames[name]
+        if name not in self.frames:
+            self.frames[name] = read_table(self.spark, self.root, name, self.strict)
+        return self.frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TRACKER_SCHEMAS:
+        if name.startswith("_") or name not in ALL_SCHEMAS:
             raise AttributeError(name)
         return self.table(name)

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.sources.schema import TRACKER_SCHEMAS
+from reelpulse.sources.schema import ALL_SCHEMAS
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -20,7 +20,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every tracker table of ``root`` as a view."""
     con = duckdb.connect()
-    for name in TRACKER_SCHEMAS:
+    for name in ALL_SCHEMAS:
         con.execute(f"create view {name} as select * from read_parquet('{root}/{name}.parquet')")
     return con
 
@@ -87,6 +87,6 @@ def tracker_of(spark: SparkSession, tables: dict[str, list[tuple]]):
 
     frames = {
         name: spark.createDataFrame(tables.get(name, []), schema)
-        for name, schema in TRACKER_SCHEMAS.items()
+        for name, schema in ALL_SCHEMAS.items()
     }
     return Tracker(spark, "/nonexistent", overrides=frames)
