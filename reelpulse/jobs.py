@@ -32,7 +32,7 @@ from reelpulse.plans import (
     timelines,
 )
 from reelpulse.session import checkpoint_dir
-from reelpulse.sources.snapshot import write_snapshot, write_table
+from reelpulse.sources.snapshot import commit_version, new_version, write_snapshot, write_version
 from reelpulse.sources.tracker import Tracker, stream_path
 from reelpulse.streaming import jobs as streaming
 
@@ -105,8 +105,11 @@ def task_fact(spark: SparkSession, root: str) -> DataFrame:
     The written table is the full task star that the shot, asset, artist and
     comment reports start from (``Tracker(..., shared_tasks=...)``).
     """
-    path = work_folder(spark, root, "task_fact")
-    return relations.write_shared_tasks(Tracker(spark, root), path).select(*relations.TASK_FACT_COLUMNS)
+    folder = work_folder(spark, root, "task_fact")
+    version = new_version(spark, folder)
+    star = relations.write_shared_tasks(Tracker(spark, root), f"{folder}/{version}")
+    commit_version(spark, folder, version)
+    return star.select(*relations.TASK_FACT_COLUMNS)
 
 
 def shot_data(spark: SparkSession, root: str) -> DataFrame:
@@ -316,16 +319,15 @@ def approx_distinct_assignees(spark: SparkSession, root: str) -> DataFrame:
 def task_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Broken task references; the flagged task rows are written to a quarantine table."""
     t = Tracker(spark, root)
-    problems = write_table(quality.task_reference_problems(t), work_folder(spark, root, "task_problems"))
-    quarantine = work_folder(spark, root, "task_quarantine")
-    quality.flagged_tasks(t, problems).write.mode("overwrite").parquet(quarantine)
+    problems = write_version(quality.task_reference_problems(t), work_folder(spark, root, "task_problems"))
+    write_version(quality.flagged_tasks(t, problems), work_folder(spark, root, "task_quarantine"))
     return problems
 
 
 def comment_orphan_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Latest versions of comments on missing tasks, written to and read back from a quarantine table."""
     path = work_folder(spark, root, "comment_quarantine")
-    return write_table(quality.orphan_comments(Tracker(spark, root)), path)
+    return write_version(quality.orphan_comments(Tracker(spark, root)), path)
 
 
 def entity_ancestry(spark: SparkSession, root: str) -> DataFrame:
@@ -369,7 +371,7 @@ def _run_to_end(query) -> None:
 
 def comment_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the comment extract into the comment table (all available input), return the table."""
-    base = work_folder(spark, root, "comment_stream")
+    base = streaming.state_folder(spark, stream_path(root, "task_comment"), work_folder(spark, root, "comment_stream"))
     _run_to_end(
         streaming.comment_upsert_stream(
             spark, stream_path(root, "task_comment"), f"{base}/table", f"{base}/checkpoint", available_now=True
@@ -380,7 +382,7 @@ def comment_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream comments into daily per-type counts (all available input), return the counts."""
-    base = work_folder(spark, root, "comment_daily_stream")
+    base = streaming.state_folder(spark, stream_path(root, "task_comment"), work_folder(spark, root, "comment_daily_stream"))
     _run_to_end(
         streaming.daily_comment_counts_stream(
             spark, stream_path(root, "task_comment"), Tracker(spark, root), f"{base}/table", f"{base}/checkpoint",
@@ -392,7 +394,7 @@ def comment_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def task_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the task extract into task counts per project and status, return the counts."""
-    base = work_folder(spark, root, "task_status_stream")
+    base = streaming.state_folder(spark, stream_path(root, "task"), work_folder(spark, root, "task_status_stream"))
     _run_to_end(
         streaming.task_status_counts_stream(
             spark, stream_path(root, "task"), Tracker(spark, root), f"{base}/table", f"{base}/checkpoint",
@@ -452,17 +454,16 @@ def earliest_finish_forecast(spark: SparkSession, root: str, as_of: dt.datetime
 def preview_review_state(spark: SparkSession, root: str) -> DataFrame:
     """Review state of every preview; links to missing previews are written to a quarantine table."""
     t = Tracker(spark, root)
-    folder = f"{work_folder(spark, root, 'previews')}/{uuid.uuid4().hex}"
-    shown = write_table(reviews.shown_previews(t), f"{folder}/shown")
-    write_table(reviews.missing_previews(t, shown), f"{folder}/quarantine")
+    shown = write_version(reviews.shown_previews(t), work_folder(spark, root, "shown_previews"))
+    write_version(reviews.missing_previews(t, shown), work_folder(spark, root, "preview_quarantine"))
     return reviews.preview_review_state(t, shown)
 
 
 def status_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
     """Time that tasks of each type stay in each status; every stay is written to a history table."""
     t = Tracker(spark, root)
-    folder = f"{work_folder(spark, root, 'status_history')}/{uuid.uuid4().hex}"
-    return reviews.status_bottlenecks(t, write_table(reviews.status_history(t), folder))
+    history = write_version(reviews.status_history(t), work_folder(spark, root, "status_history"))
+    return reviews.status_bottlenecks(t, history)
 
 
 def nightly_publish(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -474,8 +475,7 @@ def nightly_publish(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF)
 def task_duration_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Predicted duration of unfinished tasks; the learned model and its error are written to tables."""
     tasks = forecast.forecast_tasks(Tracker(spark, root))
-    folder = f"{work_folder(spark, root, 'duration_forecast')}/{uuid.uuid4().hex}"
-    model = write_table(forecast.learn_durations(tasks), f"{folder}/model")
-    predicted = write_table(forecast.predict_durations(tasks, model), f"{folder}/predictions")
-    write_table(forecast.forecast_error(predicted), f"{folder}/error")
+    model = write_version(forecast.learn_durations(tasks), work_folder(spark, root, "duration_model"))
+    predicted = write_version(forecast.predict_durations(tasks, model), work_folder(spark, root, "duration_forecast"))
+    write_version(forecast.forecast_error(predicted), work_folder(spark, root, "duration_error"))
     return predicted

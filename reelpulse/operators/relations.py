@@ -171,7 +171,10 @@ def tasks_of_named_projects(t: Tracker, names: DataFrame) -> Tracker:
     """
     chosen = names.select(F.col(names.columns[0]).alias("name"))
     ids = t.project.join(chosen, "name", "left_semi").select(F.col("id").alias("project_id"))
-    return t.with_table("task", t.task.join(ids, "project_id", "left_semi"))
+    cut = t.with_table("task", t.task.join(ids, "project_id", "left_semi"))
+    if t.shared_tasks is not None:
+        cut.shared_tasks = t.shared_tasks.join(ids, "project_id", "left_semi")
+    return cut
 
 
 def open_work(df: DataFrame) -> DataFrame:

@@ -104,3 +104,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table as a new version under ``folder`` and return it read back.
+
+    :func:`latest_snapshot` names the newest version; whoever still reads an
+    older one is not disturbed.
+    """
+    version = new_version(df.sparkSession, folder)
+    kept = write_table(df, f"{folder.rstrip('/')}/{version}")
+    commit_version(df.sparkSession, folder, version)
+    return kept

@@ -21,6 +21,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from reelpulse.plans.comments import comment_table, upsert_comments
 from reelpulse.sources.batched import KeyedBatchTable
 from reelpulse.sources.schema import TASK, TASK_COMMENT
+from reelpulse.sources.snapshot import commit_version, last_commit, new_version
 from reelpulse.sources.tracker import Tracker
 
 DAILY_AUTHOR_COUNTS = StructType(
@@ -59,6 +60,28 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(path)
 
 
+def state_folder(spark: SparkSession, source: str, base: str) -> str:
+    """Folder under ``base`` of the stream state that fits the files of ``source``.
+
+    A stream reads each file once. New files continue its state, but once a file
+    was rewritten or removed the state no longer follows from the files, and a
+    new one is begun that reads them all. Only names, times and sizes are read.
+    """
+    now = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    version = last_commit(spark, base)[1]
+    if version:
+        seen = spark.read.parquet(f"{base}/{version}/files")
+        if seen.join(now, now.columns, "left_anti").isEmpty():
+            new = now.join(seen, now.columns, "left_anti")
+            if not new.isEmpty():
+                new.write.mode("append").parquet(f"{base}/{version}/files")
+            return f"{base}/{version}"
+    version = new_version(spark, base)
+    now.write.mode("overwrite").parquet(f"{base}/{version}/files")
+    commit_version(spark, base, version)
+    return f"{base}/{version}"
+
+
 def _start(df: DataFrame, checkpoint: str, sink, mode: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if available_now:
@@ -67,11 +90,17 @@ def _start(df: DataFrame, checkpoint: str, sink, mode: str, available_now: bool)
 
 
 def comment_upsert_stream(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, available_now: bool = False
+    spark: SparkSession,
+    source: str,
+    table_root: str,
+    checkpoint: str,
+    available_now: bool = False,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the comment table (latest version per id) up to date from a comment file stream."""
     table = comment_table(spark, table_root)
-    stream = read_stream(spark, source, TASK_COMMENT)
+    stream = read_stream(spark, source, TASK_COMMENT, files_per_batch)
+
     def sink(df: DataFrame, epoch: int) -> None:
         upsert_comments(table, df, epoch)
         if epoch > 0 and epoch % COMPACT_EVERY == 0:
@@ -91,6 +120,7 @@ def daily_comment_counts_stream(
     table_root: str,
     checkpoint: str,
     available_now: bool = False,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Count comments per task type, creation day and author as comments stream in.
 
@@ -102,7 +132,7 @@ def daily_comment_counts_stream(
     types = tracker.task_type.select(F.col("id").alias("task_type_id"), F.col("name").alias("task_type"))
     tasks = tracker.task.select(F.col("id").alias("object_id"), "task_type_id").join(types, "task_type_id")
     stream = (
-        read_stream(spark, source, TASK_COMMENT)
+        read_stream(spark, source, TASK_COMMENT, files_per_batch)
         .dropDuplicates(["id"])
         .join(tasks, "object_id")
         .groupBy("task_type", F.col("created_at").cast("date").alias("day"), "person_id")
@@ -131,6 +161,7 @@ def task_status_counts_stream(
     table_root: str,
     checkpoint: str,
     available_now: bool = False,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Count distinct tasks per project and status name as the task extract streams in.
 
@@ -138,7 +169,7 @@ def task_status_counts_stream(
     """
     statuses = tracker.task_status.select(F.col("id").alias("task_status_id"), F.col("name").alias("task_status"))
     stream = (
-        read_stream(spark, source, TASK)
+        read_stream(spark, source, TASK, files_per_batch)
         .dropDuplicates(["id"])
         .join(statuses, "task_status_id", "left")
         .groupBy("project_id", "task_status")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import assert_rows_close, data_dir, spark_rows
+from reelpulse import jobs
 from reelpulse.plans import artists, comments, export, shots
 from reelpulse.plans.refresh import refresh_shot_report, shot_report_store
 from reelpulse.sources.schema import TRACKER_SCHEMAS
@@ -55,3 +56,17 @@ def test_a_drifted_file_is_found_wherever_it_stands(spark, scratch_dir):
     rows.drop(schema.fieldNames()[-1]).write.mode("append").parquet(f"{scratch_dir}/department")
     with pytest.raises(SchemaMismatch):
         check_schema(spark, f"{scratch_dir}/department", schema)
+
+
+def test_streams_start_over_when_a_file_was_rewritten(spark, scratch_dir):
+    whole = Tracker(spark, data_dir("sf0.001"))
+    for name in ("task", "task_type", "task_status"):
+        whole.table(name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for part in (whole.task_comment.where("id % 2 = 0"), whole.task_comment):
+        part.coalesce(1).write.mode("overwrite").parquet(f"{scratch_dir}/task_comment.parquet")
+        ids = part.select("id").distinct().count()
+        for _ in range(2):
+            assert jobs.comment_stream_upsert(spark, scratch_dir).count() == ids
+    more = whole.task_comment.limit(1).withColumn("id", F.lit(-1).cast("long"))
+    more.write.mode("append").parquet(f"{scratch_dir}/task_comment.parquet")
+    assert jobs.comment_stream_upsert(spark, scratch_dir).count() == ids + 1
