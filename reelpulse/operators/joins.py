@@ -19,15 +19,16 @@ def left_join_spread_nulls(
     A shuffle join hashes every null key to the same partition; in the entity
     tree a quarter of all rows (assets, episodes) have no parent, which would
     make one task read all of them. The join key is the pair (key, salt):
-    rows with a null key get a salt from 1 to ``spread`` (by default as many as
-    the session has shuffle partitions) taken from a hash of
+    rows with a null key get a salt from 1 to ``spread`` (by default eight
+    times the session's shuffle partitions) taken from a hash of
     ``spread_by`` (deterministic, so a recomputed partition after a lost
     executor holds the same rows), all other rows salt 0. The pair is one
     struct on each side, so the optimizer cannot fold the right side's
     constant salt away and both sides hash on (key, salt). Null-key rows
     still match nothing, so the result equals the plain left join.
     """
-    spread = spread or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several salts for each partition: with one, hashing would leave a third of the partitions empty.
+    spread = spread or 8 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread)) + 1).otherwise(
         F.lit(0)
     )

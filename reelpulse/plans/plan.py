@@ -25,8 +25,8 @@ PLAN_SCHEMA = StructType(
     ]
 )
 
-# The row an empty plan shows: no task, 2016-01-01, zero days, resource 'A'.
-DEFAULT_PLAN_ROW = ("", dt.date(2016, 1, 1), 0, "A")
+# The row an empty plan shows unless the caller gives another.
+FIRST_ROW = ("New task", dt.date(2025, 1, 1), 1, None)
 
 
 def read_plan_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -34,10 +34,6 @@ def read_plan_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, schema=PLAN_SCHEMA)
 
 
-def default_plan(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([DEFAULT_PLAN_ROW], PLAN_SCHEMA)
-
-
 def plan_timeline(plan: DataFrame) -> DataFrame:
     """Plan rows with Finish = Start + Duration days (dates; Duration as whole days)."""
     return plan.select(
@@ -49,9 +45,9 @@ def plan_timeline(plan: DataFrame) -> DataFrame:
     )
 
 
-def plan_or_default(plan: DataFrame) -> DataFrame:
-    """The plan, or the single default row when the plan has no rows."""
-    return default_if_empty(plan.select(*PLAN_SCHEMA.fieldNames()), default_plan(plan.sparkSession))
+def plan_or_default(plan: DataFrame, row: tuple = FIRST_ROW) -> DataFrame:
+    """The plan, or the single given row when the plan has no rows."""
+    return default_if_empty(plan.select(*PLAN_SCHEMA.fieldNames()), plan.sparkSession.createDataFrame([row], PLAN_SCHEMA))
 
 
 def append_plan_rows(plan: DataFrame, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 
 from reelpulse.operators.joins import left_join_spread_nulls
 from reelpulse.operators.relations import latest_comments
+from reelpulse.session import checkpoint_dir
 from reelpulse.sources.tracker import Tracker
 
 def task_reference_problems(t: Tracker) -> DataFrame:
@@ -82,15 +83,10 @@ ANCESTRY_SCHEMA = StructType(
     ]
 )
 
-# Levels walked between two lineage cuts of the iterative ancestry search.
-CHECKPOINT_EVERY = 4
-
-
-def _settle(df: DataFrame, level: int) -> DataFrame:
-    """Materialise one level of an iterative search; cut the lineage every few levels."""
-    if level % CHECKPOINT_EVERY == 0 and df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+def _settle(df: DataFrame) -> DataFrame:
+    """One level of an iterative search, computed once and kept in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def entity_ancestry(t: Tracker) -> DataFrame:
@@ -113,12 +109,11 @@ def entity_ancestry(t: Tracker) -> DataFrame:
             F.lit(0).alias("depth"),
             F.col("parent_id").isNotNull().alias("dangling"),
             F.lit(False).alias("cycle"),
-        ),
-        0,
+        )
     )
     # Every level joins on parent_id: shuffle the parent links once and keep them.
     children = linked.where(F.col("parent_exists")).select("entity_id", "parent_id").repartition("parent_id")
-    children = _settle(children, 0)
+    children = _settle(children)
     levels = [level]
     depth = 0
     while not level.isEmpty():
@@ -127,8 +122,7 @@ def entity_ancestry(t: Tracker) -> DataFrame:
         level = _settle(
             children.join(parents, "parent_id").select(
                 "entity_id", "root_id", (F.col("depth") + 1).alias("depth"), "dangling", F.lit(False).alias("cycle")
-            ),
-            depth,
+            )
         )
         levels.append(level)
     reached = levels[0]
@@ -142,7 +136,7 @@ def entity_ancestry(t: Tracker) -> DataFrame:
 def _walk_cycles(rest: DataFrame, children: DataFrame) -> DataFrame:
     """Ancestry of entities on or below a parent cycle: walk up until the next parent repeats."""
     state = _settle(
-        rest.select("entity_id", F.col("entity_id").alias("cur"), F.array(F.col("entity_id")).alias("path")), 0
+        rest.select("entity_id", F.col("entity_id").alias("cur"), F.array(F.col("entity_id")).alias("path"))
     )
     done_parts: list[DataFrame] = []
     step = 0
@@ -158,15 +152,13 @@ def _walk_cycles(rest: DataFrame, children: DataFrame) -> DataFrame:
                     (F.size("path") - 1).alias("depth"),
                     F.lit(False).alias("dangling"),
                     F.lit(True).alias("cycle"),
-                ),
-                step,
+                )
             )
         )
         state = _settle(
             moved.where(~repeats).select(
                 "entity_id", F.col("nxt").alias("cur"), F.concat(F.col("path"), F.array(F.col("nxt"))).alias("path")
-            ),
-            step,
+            )
         )
     spark = rest.sparkSession
     result = spark.createDataFrame([], ANCESTRY_SCHEMA)
