@@ -1,7 +1,8 @@
 """Licence statements in text, found by ordered signature rules.
 
 Every licence name is looked for in several forms, from a machine-readable tag
-down to the bare name. A rule runs only on texts that hold its keyword. Where
+down to the bare name, and common licence texts are known by their grants and
+conditions. A rule runs only on texts that hold its keyword. Where
 two detections overlap, one that lies within another of the same or a higher
 rank is dropped, so "licensed under the MIT License" is one finding.
 
@@ -35,7 +36,7 @@ LICENSES = {
     "afl-3.0": ("academic", "academic free license(?: v(?:ersion)?)?(?: 3 0)?", "afl 3 0"),
     "agpl-3.0": ("affero", "(?:gnu )?affero general public license(?: v(?:ersion)?)?(?: ?3(?: 0)?)?", "agpl(?: ?v?3(?: 0)?)?"),
     "apache-1.1": ("apache", "apache (?:software )?license v(?:ersion )?1 1", "apache 1 1"),
-    "apache-2.0": ("apache", "apache (?:software )?license(?: v(?:ersion )?)?(?: ?2(?: 0)?)?", "apache 2(?: 0)?"),
+    "apache-2.0": ("apache", "apache (?:software )?license(?: v(?:ersion )?)?(?: ?2(?: 0)?)?", "apache v?2(?: 0)?"),
     "artistic-2.0": ("artistic", "(?:perl )?artistic license(?: 2 0)?", "artistic 2 0"),
     "blueoak-1.0.0": ("oak", "blue oak model license(?: 1 0 0)?", "blueoak 1 0 0"),
     "bsd-2-clause": ("bsd", "(?:simplified|freebsd|2 clause|two clause) (?:bsd )?license", "bsd 2(?: clause)?"),
@@ -47,6 +48,8 @@ LICENSES = {
     "cc-by": ("attribution", "creative commons attribution(?: 4 0| 3 0| 2 0)?(?: international| unported)?(?: license)?", "cc by(?: [234] 0)?"),
     "cc-by-sa": ("sharealike", "creative commons attribution sharealike(?: [234] 0)?(?: international| unported)?(?: license)?", "cc by sa(?: [234] 0)?"),
     "cc-by-nc": ("noncommercial", "creative commons attribution noncommercial(?: [234] 0)?(?: international| unported)?(?: license)?", "cc by nc(?: [234] 0)?"),
+    "cc-by-nc-nd": ("noderivatives", "creative commons attribution noncommercial noderivatives(?: [234] 0)?(?: international| unported)?(?: license)?", "cc by nc nd(?: [234] 0)?"),
+    "cc-by-nc-sa": ("sharealike", "creative commons attribution noncommercial sharealike(?: [234] 0)?(?: international| unported)?(?: license)?", "cc by nc sa(?: [234] 0)?"),
     "cc-by-nd": ("noderivatives", "creative commons attribution noderivatives(?: [234] 0)?(?: international| unported)?(?: license)?", "cc by nd(?: [234] 0)?"),
     "cddl-1.0": ("distribution", "common development and distribution license(?: 1 0)?", "cddl(?: 1 0)?"),
     "cecill-2.1": ("cecill", "cecill(?: free software)? license(?: agreement)?", "cecill(?: 2 1)?"),
@@ -80,22 +83,54 @@ LICENSES = {
     "zpl-2.1": ("zope", "zope public license(?: 2 1)?", "zpl 2 1"),
 }
 
-# Rank, confidence and pattern of the forms a licence is named in.
+_UNDER = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of )?(?:the )?"
+
+# Rank, confidence and pattern of the forms a licence is named in, and what any text with the form holds.
 FORMS = (
-    (4, 1.0, "spdx license identifier {short}"),
-    (3, 0.95, "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name}|{short} licen[cs]e)"),
-    (3, 0.9, "(?:subject to|governed by|covered by|permitted by) (?:the )?(?:terms of )?(?:the )?{name}"),
-    (2, 0.85, "opensource org licen[cs]es {short}"),
-    (1, 0.6, "{name}"),
+    (4, 1.0, "spdx license identifier {short}", b"spdx"),
+    (3, 0.95, _UNDER + "{name}", b" under "),
+    (3, 0.95, _UNDER + "{short}(?: licen[cs]e)?", b" under "),
+    (3, 0.9, "(?:subject to|governed by|covered by|permitted by) (?:the )?(?:terms of )?(?:the )?{name}", b" "),
+    (2, 0.85, "opensource org licen[cs]es {short}", b"opensource"),
+    (1, 0.6, "{name}", b""),
+)
+
+_MIT_GRANT = "permission is hereby granted free of charge"
+_MIT_COPY = _MIT_GRANT + " to any person obtaining a copy of this software and associated documentation files the [^ ]*software[^ ]*"
+_BSD_GRANT = "redistribution and use in source and binary forms"
+_BSD_NAMES = "(?: [^ ]+){1,60}? to endorse or promote products"
+_ISC_GRANT = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+
+# Label, keyword and pattern of the grants and conditions of licences whose texts need not name them.
+# Of two that begin alike the longer one counts, and of two that are equally long the first.
+TEXTS = (
+    ("mit-0", "hereby", _MIT_COPY + "(?: [^ ]+){1,40}? furnished to do so the software is provided"),
+    ("ncsa", "hereby", _MIT_COPY + " to deal with the software"),
+    ("bsl-1.0", "hereby", _MIT_GRANT + " to any person or organization obtaining a copy"),
+    ("ofl-1.1", "hereby", _MIT_GRANT + " to any person obtaining a copy of the font software"),
+    ("mit", "hereby", _MIT_GRANT),
+    ("upl-1.0", "hereby", "permission is hereby granted to any person obtaining a copy of this software associated documentation and or data"),
+    ("bsd-4-clause", "redistribution", _BSD_GRANT + "(?: [^ ]+){1,90}? all advertising materials mentioning features" + _BSD_NAMES),
+    ("bsd-3-clause", "redistribution", _BSD_GRANT + "(?: [^ ]+){1,90}? neither the names? of" + _BSD_NAMES),
+    ("bsd-2-clause", "redistribution", _BSD_GRANT + "(?: [^ ]+){1,80}? provided with the distribution this software is provided"),
+    ("bsd", "redistribution", _BSD_GRANT),
+    ("isc", "hereby", _ISC_GRANT + " provided that"),
+    ("0bsd", "hereby", _ISC_GRANT + " the software is provided"),
+    ("postgresql", "hereby", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache-2.0", "apache", "in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0"),
+    ("apache-2.0", "hereby", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
 )
 
 # A text with none of these holds no licence statement.
-GATE = (b"license", b"licence", b"licensed", b"licenced", b"cc0", b"creative", b"attribution")
+GATE = (b"licen", b" under ", b"cc0", b"creative", b"attribution", b"hereby", b"redistribution", b"unencumbered", b"liable")
 
 
 @dataclass(frozen=True)
 class Signature:
     label: str
+    lead: bytes
     keyword: bytes
     rank: int
     confidence: float
@@ -103,19 +138,18 @@ class Signature:
 
 
 def _signatures() -> tuple[Signature, ...]:
-    out = []
+    whole = lambda text: re.compile(b"(?<![^ ])(?:" + text.encode() + b")(?![^ ])")
+    out = [Signature(label, b"", keyword.encode(), 3, 0.95, whole(text)) for label, keyword, text in TEXTS]
     for label, (keyword, name, short) in LICENSES.items():
-        for rank, confidence, form in FORMS:
-            # An identifier need not contain the keyword of the full name.
-            hint = short.split(" ")[0].split("(")[0] if "{name}" not in form else keyword
-            text = form.format(name=name, short=short)
-            pattern = re.compile(b"(?<![^ ])(?:" + text.encode() + b")(?![^ ])")
-            hint = b"" if "{short}" in form and "{name}" in form else hint.encode()
-            out.append(Signature(label, hint, rank, confidence, pattern))
+        for rank, confidence, form, lead in FORMS:
+            # An identifier need not contain the keyword of the full name; it follows other words.
+            hint = " " + short.split(" ")[0].split("(")[0] if "{short}" in form else keyword
+            out.append(Signature(label, lead, hint.encode(), rank, confidence, whole(form.format(name=name, short=short))))
     return tuple(sorted(out, key=lambda s: -s.rank))
 
 
 SIGNATURES = _signatures()
+LEADS = {s.lead for s in SIGNATURES}
 _BASE = re.compile(b"(?<![^ ])(?:" + b"|".join(BASE_PHRASES) + b")(?![^ ])")
 # Upper-case ASCII letters become lower case, ASCII characters that are in no word a space.
 _TO_WORDS = bytes(
@@ -126,8 +160,9 @@ _TO_WORDS = bytes(
 def detections(words: bytes) -> list[tuple[int, int, Signature]]:
     """Findings (start, end, signature) in joined words that lie in no other of the same or a higher rank."""
     found = []
+    leads = {lead for lead in LEADS if lead in words}
     for s in SIGNATURES:
-        if s.keyword in words:
+        if s.lead in leads and s.keyword in words:
             found += [(*m.span(), s) for m in s.pattern.finditer(words)]
     found.sort(key=lambda d: (d[0], -d[1], -d[2].rank, -len(d[2].label)))
     reach: dict[int, int] = {}  # how far the findings of each rank reach so far

@@ -92,6 +92,26 @@ def test_licences(odd_docs, no_docs):
     assert scan_licenses(odd_docs).count() == odd_docs.count() and scan_licenses(no_docs).count() == 0
 
 
+def test_licences_by_identifier_and_by_their_texts():
+    texts = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under MIT": "mit",
+        "Released under the GPLv3.": "gpl-3.0",
+        "distributed\nunder the terms of the BSD-3-Clause license": "bsd-3-clause",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "bsl-1.0",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Redistribution and use in source and binary forms are permitted if: 3. Neither the name of the owner nor "
+        "the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the notice appears in all copies.": "isc",
+    }
+    assert {t: scan_text(t)[5:] for t in texts} == {t: (label, 0.95) for t, label in texts.items()}
+    for text in (PROSE, "He went under with the ship.", "Er ging mit der Lizenz under MIT nach Hause."):
+        assert scan_text(text)[5:] == ("", 0.0)
+
+
 @pytest.fixture()
 def labelled(spark):
     rng = random.Random(2)
