@@ -84,7 +84,9 @@ def base_spans(text: str) -> list[Span]:
 # --- the field: pieces, candidate segments and their features -----------------
 
 MAX_PIECES = 7
-PIECE = re.compile(r"[^\s=:\"']{1,80}")
+MARGIN = 80  # characters that the field reads before and after every anchor, up to the next blank
+PIECE = re.compile(r"[^\s=:\"']+")
+_BLANK = re.compile(r"\s")
 CUES = {
     "secret": {"token", "password", "passwd", "secret", "key", "apikey", "api_key", "pwd"},
     "phone": {"phone", "tel", "call", "mobile", "fax", "cell"},
@@ -93,7 +95,7 @@ CUES = {
     "email": {"mail", "email", "contact", "write"},
 }
 _CUE_OF = {word: kind for kind, words in CUES.items() for word in words}
-_ANCHOR = re.compile(r"[0-9@]| at (?=[a-z0-9-]+ dot )|\b(?:password|passwd|secret|token)\b")
+_ANCHOR = re.compile(r"[0-9@]| at [a-z0-9-]+ dot (?:[A-Za-z0-9-]+ dot )*[A-Za-z0-9-]*|\b(?:password|passwd|secret|token)\b")
 _EDGE = ".,;!?<>[]{}|"
 _SHAPE = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 _SPELLED = re.compile(r"[A-Za-z0-9._-]+ at [A-Za-z0-9-]+( dot [A-Za-z0-9-]+)+")
@@ -116,7 +118,8 @@ def _features(span: str, before: str) -> list[str]:
     elif _SPELLED.fullmatch(span):
         out.append("spelled_address")
     elif "@" in span:
-        out.append("address" if re.fullmatch(r"[^@ ]+@[^@ ]+\.[^@ ]+", span) else "at_sign")
+        name, _, host = span.partition("@")
+        out.append("address" if name and "@" not in host and "." in host[1:-1] else "at_sign")
     elif _SECRET.fullmatch(span):
         switches = len(_SHAPE.findall(span))
         out += ["one_word", f"switches{min(switches, 12) // 3}", f"size{min(len(span), 40) // 8}"]
@@ -126,9 +129,8 @@ def _features(span: str, before: str) -> list[str]:
     return out
 
 
-def _segments(text: str, pieces: list[tuple[int, int]]) -> list[tuple[int, int, int, int, list[str]]]:
-    """Candidates (first piece, end piece, start, end, features) of a stretch of text."""
-    out = []
+def _segments(text: str, pieces: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, list[str]]]:
+    """Candidates (first piece, end piece, start, end, features) of a stretch of text, by first piece."""
     for i, (start, _) in enumerate(pieces):
         while start < pieces[i][1] and text[start] in _EDGE:
             start += 1
@@ -143,8 +145,7 @@ def _segments(text: str, pieces: list[tuple[int, int]]) -> list[tuple[int, int,
                 continue
             if j == i and span.isalpha():
                 continue
-            out.append((i, j + 1, start, end, _features(span, before)))
-    return out
+            yield i, j + 1, start, end, _features(span, before)
 
 
 class SpanField:
@@ -160,36 +161,43 @@ class SpanField:
 
     def decode(self, text: str, pieces: list[tuple[int, int]]) -> list[Span]:
         """The labelling with the highest total score; segments are at most ``MAX_PIECES`` long."""
-        ending: dict[int, list] = {}
-        for seg in _segments(text, pieces):
-            scores = self.scores(seg[4])
-            if scores.max() > -4:
-                ending.setdefault(seg[1], []).append((seg, scores))
-        if not ending:
-            return []
         best = np.full((len(pieces) + 1, OTHER + 1), -np.inf)
         best[0, OTHER] = 0
-        back: dict[tuple[int, int], tuple] = {}
-        for end in range(1, len(pieces) + 1):
-            previous = best[end - 1] + self.next[:, OTHER]
-            best[end, OTHER], back[end, OTHER] = previous.max(), (end - 1, int(previous.argmax()), None)
-            for seg, scores in ending.get(end, ()):
-                ways = best[seg[0]][:, None] + self.next[:, :OTHER]
+        # Per end and label: first piece of the last segment, label before it, its start and end in the text.
+        back = np.zeros((len(pieces) + 1, OTHER + 1, 4), dtype=np.int64)
+        done = 0
+
+        def go_on(to: int) -> None:
+            nonlocal done
+            for done in range(done + 1, to + 1):
+                previous = best[done - 1] + self.next[:, OTHER]
+                best[done, OTHER], back[done, OTHER, :2] = previous.max(), (done - 1, previous.argmax())
+
+        some = False
+        for first, end, start, stop, features in _segments(text, pieces):
+            scores = self.scores(features)
+            if scores.max() > -4:
+                some = True
+                go_on(first)
+                ways = best[first][:, None] + self.next[:, :OTHER]
                 total = ways.max(axis=0) + scores
                 for kind in np.flatnonzero(total > best[end, :OTHER]):
-                    best[end, kind], back[end, kind] = total[kind], (seg[0], int(ways[:, kind].argmax()), seg)
+                    best[end, kind], back[end, kind] = total[kind], (first, ways[:, kind].argmax(), start, stop)
+        if not some:
+            return []
+        go_on(len(pieces))
         at, label, found = len(pieces), int(best[-1].argmax()), []
         while at:
-            at, before, seg = back[at, label]
-            if seg:
-                found.append((KINDS[label], seg[2], seg[3]))
-            label = before
+            first, before, start, stop = back[at, label].tolist()
+            if label != OTHER:
+                found.append((KINDS[label], start, stop))
+            at, label = first, before
         return found[::-1]
 
     def learn(self, text: str, pieces: list[tuple[int, int]], gold: list[Span], rate: float) -> None:
         """One gradient step on the log-likelihood of a labelled stretch of text."""
-        n, segs = len(pieces), _segments(text, pieces)
-        scored = [(s, self.scores(s[4])) for s in segs]
+        n = len(pieces)
+        scored = [(s, self.scores(s[4])) for s in _segments(text, pieces)]
         ahead = np.full((n + 1, OTHER + 1), -np.inf)
         ahead[0, OTHER] = 0
         behind = np.full((n + 1, OTHER + 1), -np.inf)
@@ -282,33 +290,45 @@ def trained_field(examples: int = 1200, seed: int = 7) -> SpanField:
     return field
 
 
+def _after_blank(text: str, start: int, at: int) -> int:
+    """The place after the last blank between ``start`` and ``at``; without one it is ``start``."""
+    return max(start, *(text.rfind(blank, start, max(start, at)) + 1 for blank in " \n\t"))
+
+
+def _stretches(text: str, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """The parts between two places that the field reads: all anchors with a margin on both sides.
+
+    Margins that touch make one stretch, however long, and stretches begin and
+    end at blanks, so that no personal data lies in two of them.
+    """
+    begin = end = start
+    last = None  # end of the anchor before
+    for m in _ANCHOR.finditer(text, start, stop):
+        if last is None or m.start() > max(end, last + MARGIN):
+            if last is not None:
+                blank = _BLANK.search(text, last + MARGIN, stop)
+                end = blank.start() if blank else stop
+            near = _after_blank(text, end, _after_blank(text, end, m.start()) - MARGIN)
+            if last is None:
+                begin = near
+            elif near > end:
+                yield begin, end
+                begin = near
+        last = m.end()
+    if last is not None:
+        blank = _BLANK.search(text, last + MARGIN, stop)
+        yield begin, blank.start() if blank else stop
+
+
 def personal_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     """The exact spans of a text, and those that the field adds where no exact span lies."""
     base = base_spans(text)
-    taken: list[tuple[int, int]] = []  # what the exact spans cover, as disjoint stretches
-    for a, b in sorted((a, b) for _, a, b in base):
-        if taken and a < taken[-1][1]:
-            a, b = taken[-1][0], max(b, taken.pop()[1])
-        taken.append((a, b))
     added: list[Span] = []
-    at = upto = k = 0
-    while m := _ANCHOR.search(text, at):
-        while k < len(taken) and taken[k][1] <= m.start():
-            k += 1
-        if k < len(taken) and taken[k][0] <= m.start():
-            at = taken[k][1]
-            continue
-        # The stretch ends where no anchor follows closely, at most at the next exact span.
-        stop, end = (taken[k][0] if k < len(taken) else len(text)), m.end()
-        floor = max(upto, taken[k - 1][1] if k else 0, m.start() - 80)
-        while (more := _ANCHOR.search(text, end, min(stop, end + 48))) and end - m.start() < 2000:
-            end = more.end()
-        end = min(stop, end + 80)
-        pieces = [p.span() for p in PIECE.finditer(text, floor, end)]
-        if floor and pieces and pieces[0][0] == floor and not text[floor - 1].isspace():
-            pieces = pieces[1:] if pieces[0][1] <= m.start() else pieces
-        added += field.decode(text, pieces)
-        at = upto = max(end, m.end())
+    free = 0  # end of the exact spans so far
+    for a, b in [*sorted((a, b) for _, a, b in base), (len(text), len(text))]:
+        for start, stop in _stretches(text, free, a) if free < a else ():
+            added += field.decode(text, [m.span() for m in PIECE.finditer(text, start, stop)])
+        free = max(free, b)
     return base, added
 
 

@@ -82,6 +82,20 @@ def test_the_field_adds_spans_and_masks_them(spark):
     assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == ["to [email], thanks", None]
 
 
+def test_the_field_sees_personal_data_whole_wherever_it_lies():
+    # Made-up secrets and a made-up number.
+    secret, field = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f", trained_field()
+    for distance in range(40, 91):
+        gap = ("so it went on and on " * 5)[: distance - 1] + " "
+        for cue, data in (('token = "', secret), ("call ", "(017) 555-0188"), ("write to ", "jo at mail dot example dot com")):
+            text = f"it was 7 {gap}{cue}{data}\" and so on"
+            assert data in [text[a:b] for _, a, b in personal_spans(text, field)[1]]
+    dense = "".join(f'{k} of them, key = "{secret}" ' if k % 9 == 0 else f"{k} of them, " for k in range(600))
+    assert [dense[a:b] for _, a, b in personal_spans(dense, field)[1]] == [secret] * 67
+    long = "".join(random.Random(4).choices("0123456789abcdef", k=200))
+    assert personal_spans(f'the token = "{long}" was used', field) == ([], [("secret", 13, 213)])
+
+
 def test_licences(odd_docs, no_docs):
     assert len(SIGNATURES) > 200
     assert scan_text("Under the MIT  license; or: MIT-License") == (7, 2, 2, 5, "mit", "mit", 0.6)
