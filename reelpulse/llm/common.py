@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.session import checkpoint_dir
 
@@ -29,6 +30,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def row_key(key: str = "doc_id", text: str = "text") -> Column:
+    """A key that is never null and that only rows with the same id and the same text share."""
+    named = F.coalesce(F.col(key).cast("string"), F.lit("none"))
+    return F.md5(F.concat(named, F.lit(" "), F.coalesce(F.col(text).cast("string"), F.lit(""))))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session deals shuffled rows to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

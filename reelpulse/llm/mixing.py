@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.common import durable
+from reelpulse.llm.common import durable, row_key
 
 BREAKS = r"[\x20\x09-\x0D.,;:?()]+"
 MAX_LABELLED = 20_000
@@ -174,24 +174,28 @@ def mix_documents(
     most: float = 1.0,
     key: str = "doc_id",
     text: str = "text",
+    named_by: str | None = None,
 ) -> DataFrame:
     """Rows (id, tokens, posterior, rate, copies) that bring the domains to their target shares.
 
-    ``labels`` has the key and a ``domain``. ``copies`` rounds the rate up or
+    ``labels`` has the key and a ``domain``. The id is the key or, if given, the column ``named_by``. ``copies`` rounds the rate up or
     down by a hash of the id, so that sums over many documents keep to the rates.
     """
     domains = tuple(targets)
     priors, cues = domain_cues(docs, labels, domains, key=key, text=text)
-    rated = fit_rates(domain_posteriors(docs, priors, cues, key, text), tuple(targets.values()), most)
+    rated = fit_rates(domain_posteriors(docs, priors, cues, named_by or key, text), tuple(targets.values()), most)
     chance = F.pmod(F.xxhash64(F.col("id"), F.lit("mix")), F.lit(1 << 20)) / F.lit(float(1 << 20))
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
-def mixed_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], most: float = 1.0, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, each as often as the mix reads it."""
-    mix = mix_documents(docs, labels, targets, most, key).where("copies > 0")
+def mixed_documents(
+    docs: DataFrame, labels: DataFrame, targets: dict[str, float], most: float = 1.0, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix reads it; rows without an id take part like any other."""
+    named = docs.withColumn("_row", row_key(key, text))
+    mix = mix_documents(named, labels, targets, most, key, text, "_row").where("copies > 0")
     counted = mix.groupBy("id").agg(F.first("copies").alias("copies"))
-    rows = docs.select(F.col(key).alias("id"), F.struct("*").alias("document")).join(counted, "id")
+    rows = named.select(F.col("_row").alias("id"), F.struct(*docs.columns).alias("document")).join(counted, "id")
     if most > 1:
         rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return rows.select("document.*")

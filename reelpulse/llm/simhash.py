@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.common import durable, shuffle_width
+from reelpulse.llm.common import durable, row_key, shuffle_width
 
 BITS = 64
 HASH_SEED = 42
@@ -47,16 +47,18 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(shingles)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (id, fingerprint); the fingerprint's 64 bits are held in a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text", *more: str) -> DataFrame:
+    """Rows (id, fingerprint) and ``more`` text columns; the fingerprint's 64 bits are held in a signed long."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in part.column(1)], dtype=np.uint64)
-            yield pa.record_batch([part.column(0), pa.array(found.view(np.int64))], names=["id", "fingerprint"])
+            yield pa.record_batch(
+                [part.column(0), pa.array(found.view(np.int64)), *part.columns[2:]], names=["id", "fingerprint", *more]
+            )
 
-    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string")).mapInArrow(
-        batches, "id long, fingerprint long"
+    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string"), *more).mapInArrow(
+        batches, ", ".join(["id long, fingerprint long", *[f"{c} string" for c in more]])
     )
 
 
@@ -130,6 +132,15 @@ def connected_groups(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _rooted(marked: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """Per distinct fingerprint the root of its group and the smallest ``first`` of its rows."""
+    distinct = durable(marked.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    groups = connected_groups(close_fingerprints(distinct.select("fingerprint"), max_distance))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 3,
@@ -139,18 +150,22 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row of ``docs``: its id, its fingerprint and the smallest id of its group."""
     marked = durable(fingerprints(docs, shingle_words, key, text))
-    distinct = durable(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    groups = connected_groups(close_fingerprints(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    heads = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(marked, F.col("id"), max_distance)
+    heads = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = rooted.join(heads, "root").select("fingerprint", "component_id")
     return marked.join(classes, "fingerprint").select("id", "fingerprint", "component_id")
 
 
-def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the one with the smallest id stays."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, key)
-    heads = groups.where("id = component_id").select(F.col("id").alias(key))
-    return docs.join(heads, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+def one_per_group(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the one with the smallest id stays.
+
+    Rows without an id come after all others. Different texts that share an id,
+    or have none, are documents of their own.
+    """
+    named = docs.withColumn("_row", row_key(key, text))
+    marked = durable(fingerprints(named, shingle_words, key, text, "_row"))
+    rooted = _rooted(marked, F.struct(F.col("id").isNull(), "id", "_row"), max_distance)
+    heads = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first._row")
+    return named.join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

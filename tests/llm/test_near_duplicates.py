@@ -70,3 +70,10 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert kept.columns == odd_docs.columns
     groups = {r.component_id for r in near_duplicate_groups(odd_docs).collect()}
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
+
+
+def test_different_texts_stay_without_an_id_or_with_a_shared_one(spark):
+    texts = ["the river runs past the old mill", "nine ships left the harbour at dawn", "her brother sells bread and cheese"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[1]), (7, texts[2]), (7, "snow fell on every roof in town"), (8, texts[2])]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], *rows[2:5]} and kept.count() == 4

@@ -113,6 +113,8 @@ def test_the_mix_meets_its_targets(spark, odd_docs, no_docs):
     kept = mixed_documents(docs.where("doc_id % 3 > 0"), labels, {"good": 0.9, "rude": 0.1})
     assert kept.count() == 400 and kept.columns == docs.columns
     assert mixed_documents(docs, labels, {"good": 0.5, "rude": 0.5}, most=3.0).count() > 600
+    nameless = docs.where("doc_id % 3 > 0").selectExpr("if(doc_id < 300, null, doc_id) doc_id", "text")
+    assert mixed_documents(nameless, labels, {"good": 0.9, "rude": 0.1}).count() == 400
     assert mix_documents(odd_docs, labels, {"good": 0.9, "rude": 0.1}).count() == odd_docs.count()
     assert mix_documents(no_docs, labels, {"good": 0.9, "rude": 0.1}).count() == 0
     assert mix_documents(docs, labels.where("false"), {"good": 0.9, "rude": 0.1}).count() == 600
