@@ -13,6 +13,7 @@ from reelpulse.llm.licenses import scan_licenses
 from reelpulse.llm.mixing import mix_documents, quality_domains
 from reelpulse.llm.neighbours import nearest_neighbours
 from reelpulse.llm.packing import pack_documents
+from reelpulse.llm.periodic import collapse_runs
 from reelpulse.llm.pii import BASE_KINDS, KINDS, find_personal_data
 from reelpulse.llm.quality import quality_verdicts
 from reelpulse.llm.simhash import near_duplicate_groups
@@ -116,3 +117,22 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence statements of every document."""
     return scan_licenses(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of every document with the most often repeated one, and digests of all runs and of the text without them."""
+    order = lambda r: F.struct((-r["length"] / r["period"]).alias("x"), r["start"], r["period"], r["length"].alias("length"))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    top = F.array_min(F.transform("runs", order))
+    found = collapse_runs(docs).withColumn("top", top)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
