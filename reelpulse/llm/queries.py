@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from reelpulse.llm.common import new_folder, read_table
 from reelpulse.llm.langid import fit_models, identify_languages
 from reelpulse.llm.licenses import scan_licenses
+from reelpulse.llm.manifest import dataset_manifest, folded_root, leaf_digest, proof_digest
 from reelpulse.llm.mixing import mix_documents, quality_domains
 from reelpulse.llm.neighbours import nearest_neighbours
+from reelpulse.llm.ngrams import score_texts
 from reelpulse.llm.packing import pack_documents
 from reelpulse.llm.periodic import collapse_runs
 from reelpulse.llm.pii import BASE_KINDS, KINDS, find_personal_data
@@ -136,3 +138,30 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def checked_manifest(docs: DataFrame, received: dict[str, Column]) -> DataFrame:
+    """The manifest of documents, and whether the copy that was received still leads to its root.
+
+    ``received`` gives the columns that may differ in the copy.
+    """
+    copy = leaf_digest([received.get(c, F.col(c)) for c in MANIFEST_COLUMNS])
+    found = dataset_manifest(docs, MANIFEST_COLUMNS, more={"received": copy})
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded_root(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a word model of four fifths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    scores = score_texts(read_table(spark, root, "documents"), ~held_out).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
