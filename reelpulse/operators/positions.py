@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,22 +48,23 @@ def in_sorted_ranges(df: DataFrame, order: Sequence[Column], path: str | None =
     return write_ranges(numbered_by_partition(dealt.sortWithinPartitions(*order)), path)
 
 
-def with_positions(ranged: DataFrame, position: str = "position", by: Sequence[str] = ()) -> DataFrame:
+def with_positions(
+    ranged: DataFrame, position: str = "position", by: Sequence[str] = (), ranges: Sequence[str] = (RANGE,)
+) -> DataFrame:
     """Each row of a table in ranges with its position from 1, in the table or among the rows with equal ``by``.
 
-    Rows with equal ``by`` columns must follow each other in the order of the ranges.
+    The values of ``ranges`` name a range and give its place. Rows with equal
+    ``by`` columns must follow each other in that order.
     """
-    counts = ranged.groupBy(*by, RANGE).agg(F.count("*").alias("_rows"), F.min(ROW).alias("_first"))
-    before = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*by, *ranges]
+    counts = ranged.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(ROW).alias("_first"))
+    before = Window.partitionBy(*by).orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *[F.col(c).alias(f"_by{k}") for k, c in enumerate(by)],
-        F.col(RANGE).alias("_of"),
+        *[F.col(c).alias(f"_key{k}") for k, c in enumerate(keys)],
         (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"),
     )
-    same = ranged[RANGE] == offsets["_of"]
-    for k, c in enumerate(by):
-        same &= ranged[c].eqNullSafe(offsets[f"_by{k}"])
-    rest = [c for c in ranged.columns if c not in (RANGE, ROW)]
+    same = reduce(and_, [ranged[c].eqNullSafe(offsets[f"_key{k}"]) for k, c in enumerate(keys)])
+    rest = [c for c in ranged.columns if c not in (ROW, *ranges)]
     return ranged.join(offsets, same).select((F.col(ROW) + F.col("_offset")).alias(position), *rest)
 
 

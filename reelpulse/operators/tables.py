@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.operators.positions import in_sorted_ranges, page_of_ranges
+
 
 def append_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
     """Append ``rows`` to ``df``, aligning columns by name; a missing column becomes null."""
@@ -48,12 +50,8 @@ def page(df: DataFrame, order: Sequence[Column], number: int, size: int, positio
     """Page ``number`` (1-based) of ``size`` rows under a total order, with 1-based positions.
 
     ``order`` must be total (end with the key columns) so a page is
-    reproducible. Only the rows up to the end of the page are kept from each
-    partition before the global ranking (top-k), so the work stays
-    proportional to the page end, not to the table.
+    reproducible. To turn many pages of one table, sort it once with
+    :func:`reelpulse.operators.positions.in_sorted_ranges` and read each page
+    from there.
     """
-    last = number * size
-    first = last - size + 1
-    top = df.orderBy(*order).limit(last)
-    ranked = top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.where(F.col(position) >= first)
+    return page_of_ranges(in_sorted_ranges(df, order), number, size, position).orderBy(position)
