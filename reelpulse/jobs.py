@@ -23,6 +23,7 @@ from reelpulse.plans import (
     export,
     forecast,
     insights,
+    menus,
     planning,
     projects,
     publish,
@@ -32,7 +33,8 @@ from reelpulse.plans import (
     timelines,
 )
 from reelpulse.session import checkpoint_dir
-from reelpulse.sources.snapshot import commit_version, new_version, write_snapshot, write_version
+from reelpulse.sources.snapshot import commit_version, latest_snapshot, new_version, write_snapshot, write_version
+from reelpulse.sources.ranges import read_ranges
 from reelpulse.sources.tracker import Tracker, stream_path
 from reelpulse.streaming import jobs as streaming
 
@@ -468,8 +470,10 @@ def status_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
 
 def nightly_publish(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """All reports and timelines built from one state of the tracker and published together."""
-    folder = work_folder(spark, root, "published")
-    return publish.publish_reports(Tracker(spark, root), folder, as_of, ["Animation", "Lighting"])
+    folder, snapshot = work_folder(spark, root, "published"), work_folder(spark, root, "publish_snapshot")
+    # An extract that is replaced during the run must not mix two states.
+    write_snapshot(spark, root, snapshot)
+    return publish.publish_reports(Tracker(spark, latest_snapshot(spark, snapshot)), folder, as_of, ["Animation", "Lighting"])
 
 
 def task_duration_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -479,3 +483,13 @@ def task_duration_forecast(spark: SparkSession, root: str) -> DataFrame:
     predicted = write_version(forecast.predict_durations(tasks, model), work_folder(spark, root, "duration_forecast"))
     write_version(forecast.forecast_error(predicted), work_folder(spark, root, "duration_error"))
     return predicted
+
+
+def page_filter_index(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored index of all pages' filter menus up to date and return it."""
+    return menus.index_rows(menus.refresh_menu_index(Tracker(spark, root), work_folder(spark, root, "menu_index")))
+
+
+def parallel_read_ranges(spark: SparkSession, root: str, ranges: int = 16) -> DataFrame:
+    """Id ranges of similar size of every table, for reading the live database in parallel."""
+    return read_ranges(Tracker(spark, root), ranges)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +48,12 @@ def choice(column: str, values: Iterable[object] | None) -> Column | None:
     return pred
 
 
+def is_chosen(df: DataFrame, facets: Facets) -> Column:
+    """Whether a row of one page matches a user's choices, for plans that also need the others."""
+    preds = [choice(c, v) for c, v in (facets or {}).items() if c in df.columns]
+    return F.coalesce(reduce(and_, [p for p in preds if p is not None], F.lit(True)), F.lit(False))
+
+
 def facet_filter(df: DataFrame, facets: Mapping[str, Iterable[object] | None]) -> DataFrame:
     """Keep rows matching every chosen facet (AND); an empty or None choice is no filter."""
     preds = [p for p in (choice(c, v) for c, v in facets.items()) if p is not None]

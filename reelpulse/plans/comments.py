@@ -43,8 +43,9 @@ def commented_shot_tasks(t: Tracker) -> DataFrame:
     rows = in_shot_tree(task_star(t)).where(
         (F.col("project_status") == OPEN_PROJECT_STATUS) & F.col("department").isNotNull()
     )
-    assigned = rows.withColumn("person_id", F.explode("assignees")).drop("assignees")
-    return assigned.join(people(t), "person_id", "left_semi").drop("person_id").dropDuplicates(["task_id"])
+    # Only ids meet the people; a task's names and dates are joined to the outcome once.
+    pairs = t.task.select(F.col("id").alias("task_id"), F.explode("assignees").alias("person_id"))
+    return rows.join(pairs.join(people(t), "person_id", "left_semi"), "task_id", "left_semi").drop("assignees")
 
 
 def task_comments(t: Tracker) -> DataFrame:

@@ -8,11 +8,14 @@ null percentage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.columns import days_between, percent
 from reelpulse.operators.relations import OPEN_PROJECT_STATUS
+from reelpulse.operators.tables import append_rows, default_if_empty
 from reelpulse.sources.tracker import Tracker
 
 
@@ -178,9 +181,17 @@ def project_timeline(t: Tracker) -> DataFrame:
     return project_summary(t).select("project", "id", "start_date", "end_date", "perc_completed")
 
 
-def project_timeline_all(t: Tracker) -> DataFrame:
-    """Bars of all projects with status, dates, length and percent completed."""
-    return project_summary_all(t).select(
+# The row that a project timeline without any other shows.
+FIRST_PROJECT = {"name": "", "Start": dt.date(2016, 1, 1), "Finish": dt.date(2016, 1, 1), "Duration": 0}
+
+
+def project_timeline_all(t: Tracker, added: DataFrame | None = None) -> DataFrame:
+    """Bars of all projects with status, dates, length and percent completed.
+
+    ``added`` are rows of the user's own, appended by column name. With neither
+    projects nor such rows, one default row is shown.
+    """
+    bars = project_summary_all(t).select(
         F.col("project").alias("name"),
         "id",
         "project_status",
@@ -189,6 +200,10 @@ def project_timeline_all(t: Tracker) -> DataFrame:
         F.col("duration").alias("Duration"),
         "perc_completed",
     )
+    if added is not None:
+        bars = append_rows(bars, added)
+    first = t.spark.createDataFrame([tuple(FIRST_PROJECT.get(c) for c in bars.columns)], bars.schema)
+    return default_if_empty(bars, first)
 
 
 def project_done_timeline(t: Tracker) -> DataFrame:

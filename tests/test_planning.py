@@ -13,7 +13,7 @@ from support import assert_rows_close, data_dir, spark_rows
 from reelpulse import jobs
 from reelpulse.plans import artists, planning, reviews, timelines
 from reelpulse.sources.links import with_assignees, with_previews
-from reelpulse.sources.snapshot import latest_snapshot
+from reelpulse.sources.snapshot import last_commit, latest_snapshot
 from reelpulse.sources.schema import DAY_OFF, PREVIEW_FILE, TASK_COMMENT
 from reelpulse.sources.tracker import Tracker
 
@@ -121,10 +121,11 @@ def test_timelines_follow_the_choices(studio):
 
 def test_published_runs_agree_and_are_readable(spark):
     root = data_dir("sf0.001")
+    before = last_commit(spark, jobs.work_folder(spark, root, "published"))[0]
     first, second = rows(jobs.nightly_publish(spark, root)), rows(jobs.nightly_publish(spark, root))
     assert first == second and len(first) == 14
     newest = latest_snapshot(spark, jobs.work_folder(spark, root, "published"))
-    assert newest.endswith("/v0000000002")
+    assert newest.endswith(f"/v{before + 2:010d}")
     for name, count in second:
         assert spark.read.parquet(f"{newest}/{name}").count() == count
 

@@ -122,6 +122,11 @@ def test_timelines(studio):
     actual = artists.artist_actual_timeline(studio)
     assert set(rows(actual, "artist", "task_path")) == bars
     assert set(rows(actual, "range_start", "range_end")) == {(day(0), day(9))}
+
+
+def test_the_chart_keeps_its_range_under_a_choice(studio):
+    chosen = artists.artist_actual_timeline(studio, {"department": ["Animation"]})
+    assert set(rows(chosen, "artist", "range_start", "range_end")) == {("Ann Lo", day(0), day(9)), ("Bo", day(0), day(9))}
     assert rows(artists.artist_time_extent(studio)) == [(day(0), day(9))]
 
 
