@@ -31,6 +31,7 @@ from reelpulse.plans import (
     reviews,
     shots,
     timelines,
+    titles,
 )
 from reelpulse.session import checkpoint_dir
 from reelpulse.sources.snapshot import commit_version, latest_snapshot, new_version, write_snapshot, write_version
@@ -493,3 +494,11 @@ def page_filter_index(spark: SparkSession, root: str) -> DataFrame:
 def parallel_read_ranges(spark: SparkSession, root: str, ranges: int = 16) -> DataFrame:
     """Id ranges of similar size of every table, for reading the live database in parallel."""
     return read_ranges(Tracker(spark, root), ranges)
+
+
+def titled_report_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every report page as spreadsheet files with the titles of its grid; files and rows per report."""
+    # The joins that the pages share are done once, in a folder of this run.
+    run = f"{work_folder(spark, root, 'sheets')}/{uuid.uuid4().hex}"
+    star = relations.write_shared_tasks(Tracker(spark, root), f"{run}/_tasks")
+    return titles.export_sheets(Tracker(spark, root, shared_tasks=star), run)

@@ -292,14 +292,14 @@ def latest_output_file(t: Tracker) -> DataFrame:
     )
 
 
-def latest_versions(comments: DataFrame) -> DataFrame:
-    """Each comment id in its latest version (largest updated_at; exact repeats collapse).
+def latest_versions(comments: DataFrame, *keys: str) -> DataFrame:
+    """Each comment (by ``keys``, else its id) in its latest version: largest updated_at; exact repeats collapse.
 
     Rows equal in id and updated_at are copies, so any of them may stand for
     the version. ``row_number() = 1`` lets Spark keep one row per id and
     partition before the shuffle on the id.
     """
-    w = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
+    w = Window.partitionBy(*(keys or ["id"])).orderBy(F.col("updated_at").desc())
     return comments.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

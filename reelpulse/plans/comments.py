@@ -50,17 +50,10 @@ def commented_shot_tasks(t: Tracker) -> DataFrame:
 
 def task_comments(t: Tracker) -> DataFrame:
     """Comment log: one row per latest comment and preview file, identical rows once."""
-    comments = latest_comments(t).select(
-        F.col("object_id").alias("task_id"),
-        F.col("text").alias("comment_text"),
-        F.col("data").alias("comment_data"),
-        F.col("checklist").alias("comment_checklist"),
-        "previews",
-    )
-    # One row per preview file only after the join has dropped comments of other tasks.
-    rows = comments.join(commented_shot_tasks(t), "task_id").withColumn(
-        "preview_file_id", F.explode_outer(F.col("previews"))
-    )
+    written = t.task_comment.select("object_id", "id", "updated_at", "text", "data", "checklist", "previews")
+    # An edit leaves a comment on its task, so rows of other tasks go before the versions are compared.
+    on_tasks = written.join(commented_shot_tasks(t), F.col("object_id") == F.col("task_id"))
+    rows = latest_versions(on_tasks, "task_id", "id").withColumn("preview_file_id", F.explode_outer("previews"))
     return rows.select(
         "project",
         "department",
@@ -72,13 +65,13 @@ def task_comments(t: Tracker) -> DataFrame:
         "task_status",
         F.col("start_date").alias("task_start_date"),
         F.col("due_date").alias("task_end_date"),
-        "comment_text",
-        "comment_data",
-        "comment_checklist",
+        F.col("text").alias("comment_text"),
+        F.col("data").alias("comment_data"),
+        F.col("checklist").alias("comment_checklist"),
         "preview_file_id",
         "task_type_color",
         "task_status_color",
-        artist_tag_position("comment_text").alias("artpost"),
+        artist_tag_position("text").alias("artpost"),
         "last_comment_date",
     ).distinct()
 
