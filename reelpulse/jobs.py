@@ -21,6 +21,7 @@ from reelpulse.plans import (
     assets,
     comments,
     export,
+    files,
     forecast,
     insights,
     menus,
@@ -28,6 +29,7 @@ from reelpulse.plans import (
     projects,
     publish,
     quality,
+    queues,
     reviews,
     shots,
     timelines,
@@ -502,3 +504,26 @@ def titled_report_export(spark: SparkSession, root: str) -> DataFrame:
     run = f"{work_folder(spark, root, 'sheets')}/{uuid.uuid4().hex}"
     star = relations.write_shared_tasks(Tracker(spark, root), f"{run}/_tasks")
     return titles.export_sheets(Tracker(spark, root, shared_tasks=star), run)
+
+
+def work_file_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Space that each project gains from archiving superseded work files; the files are listed in a table."""
+    t = Tracker(spark, root)
+    states = write_version(files.file_states(t), work_folder(spark, root, "work_file_states"))
+    write_version(states.where("superseded").select("id"), work_folder(spark, root, "files_to_archive"))
+    return files.space_gained(t, states)
+
+
+def status_flow_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks of each open project per status at the end of every week."""
+    return reviews.status_flow_weekly(Tracker(spark, root))
+
+
+def artist_queue_forecast(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """When every open task will be finished, given all other work of its artists."""
+    return queues.artist_queue_forecast(Tracker(spark, root), as_of)
+
+
+def project_finish_odds(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Weeks that each open project still needs, at even odds and on the safe side."""
+    return queues.project_finish_odds(Tracker(spark, root), as_of)

@@ -131,7 +131,7 @@ def startable_tasks(t: Tracker) -> DataFrame:
     return named.join(task_paths(t), "task_id").select("task_id", "project", "task_path", "task_type", "due_date", "artists")
 
 
-def _workday(as_of: dt.date, number: Column) -> Column:
+def workday(as_of: dt.date, number: Column) -> Column:
     """The day on which ``number`` working days from ``as_of`` on have run out; ``as_of`` itself for none."""
     weekday = as_of.weekday()
     monday = as_of - dt.timedelta(days=weekday)
@@ -157,7 +157,7 @@ def earliest_finish_forecast(t: Tracker, as_of: dt.datetime) -> DataFrame:
         estimate_days(F.sum("minutes")).alias("remaining_days"), F.max("due_date").cast("date").alias("due_day")
     )
     names = t.entity.select(F.col("id").alias("entity_id"), F.col("name").alias("entity"))
-    finish = left.join(names, "entity_id").withColumn("earliest_finish", _workday(as_of.date(), F.col("remaining_days")))
+    finish = left.join(names, "entity_id").withColumn("earliest_finish", workday(as_of.date(), F.col("remaining_days")))
     return finish.select(
         "project_id", "entity_id", "project", "entity", "remaining_days", "earliest_finish", "due_day",
         F.datediff("earliest_finish", "due_day").alias("slip_days"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.columns import MICROS_PER_DAY, wall_clock_micros
 from reelpulse.operators.relations import latest_comments
+from reelpulse.plans.insights import open_scheduled_tasks
 from reelpulse.sources.tracker import Tracker
 
 
@@ -100,3 +101,63 @@ def status_bottlenecks(t: Tracker, history: DataFrame) -> DataFrame:
         lengths.join(medians, keys, "left").join(types, "task_type_id", "left").join(statuses, "task_status_id", "left")
         .select(*keys, "task_type", "task_status", "stays", "open_stays", "mean_days", "median_days")
     )
+
+
+def status_flow_weekly(t: Tracker) -> DataFrame:
+    """How many tasks of each open project stood in each status at the end of every week.
+
+    A task stands in the status of its latest comment. Only its last comment of a
+    week counts; it moves the task from its status of before to the new one. The
+    moves of a week are added up first, so later steps see a row per project, week
+    and status, however many tasks there are.
+    """
+    tasks = open_scheduled_tasks(t).select(F.col("task_id").alias("object_id"), "project_id", "project")
+    week_end = F.date_add(F.trunc(F.col("created_at").cast("date"), "week"), 6)
+    last = F.max(F.struct("created_at", "id", "task_status_id"))["task_status_id"]
+    weekly = latest_comments(t).groupBy("object_id", week_end.alias("week_end")).agg(last.alias("now"))
+    before = F.lag("now").over(Window.partitionBy("object_id").orderBy("week_end"))
+    step = lambda status, n: F.struct(status.alias("task_status_id"), F.lit(n).alias("n"))
+    moves = (
+        weekly.withColumn("before", before)
+        .join(tasks, "object_id")
+        .select("project_id", "project", "week_end", F.inline(F.array(step(F.col("now"), 1), step(F.col("before"), -1))))
+        .where(F.col("task_status_id").isNotNull())
+        .groupBy("project_id", "project", "week_end", "task_status_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    status = Window.partitionBy("project_id", "task_status_id").orderBy("week_end")
+    stood = moves.select(
+        "project_id", "project", "week_end", "task_status_id", F.sum("n").over(status).alias("tasks"),
+        F.lead("week_end").over(status).alias("next"), F.max("week_end").over(Window.partitionBy("project_id")).alias("end"),
+    ).where("tasks > 0")
+    # Weeks without a move repeat the week before them, up to the project's last.
+    until = F.coalesce(F.date_sub("next", 7), F.col("end"))
+    weeks = stood.withColumn("week_end", F.explode(F.sequence("week_end", until, F.expr("interval 7 days"))))
+    names = t.task_status.select(F.col("id").alias("task_status_id"), F.col("name").alias("task_status"))
+    return weeks.join(names, "task_status_id", "left").select(
+        "project_id", "week_end", "task_status_id", "project", "task_status", "tasks"
+    )
+
+
+# DuckDB statement of the weekly flow: at the end of each week, the latest comment so far of every task.
+STATUS_FLOW_WEEKLY_SQL = """
+with tasks as (
+  select t.id, t.project_id, p.name as project
+  from task t join project p on p.id = t.project_id join project_status ps on ps.id = p.project_status_id
+  join task_status s on s.id = t.task_status_id join entity e on e.id = t.entity_id
+  where ps.name = 'Open' and s.name <> 'Omit' and not e.canceled
+), notes as (
+  select k.project_id, k.project, c.object_id, c.id, c.created_at, c.task_status_id
+  from (select distinct on (id) * from task_comment order by id, updated_at desc) c join tasks k on k.id = c.object_id
+), weeks as (
+  select project_id, unnest(generate_series(min(date_trunc('week', created_at)), max(date_trunc('week', created_at)),
+                                            interval 7 days))::date + 6 as week_end
+  from notes group by project_id
+), stands as (
+  select w.project_id, n.project, w.week_end, n.object_id, arg_max(n.task_status_id, (n.created_at, n.id)) as task_status_id
+  from weeks w join notes n on n.project_id = w.project_id and n.created_at::date <= w.week_end
+  group by all
+)
+select s.project_id, s.week_end, s.task_status_id, s.project, x.name as task_status, count(*) as tasks
+from stands s left join task_status x on x.id = s.task_status_id group by all
+"""
