@@ -184,14 +184,23 @@ def nearest_neighbours(
 
     def route(parts):
         for batch in parts:
-            likely = shared.value.probable(_matrix(batch.column(1), width), visits).astype(np.int32)
+            likely = shared.value.probable(_matrix(batch.column(1), width), 1 << levels).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(list(likely), pa.list_(pa.int32()))], names=[*batch.schema.names, "parts"]
             )
 
     routed = durable(distinct.mapInArrow(route, "first long, v array<double>, ids array<long>, asked boolean, parts array<int>"))
     filed = routed.select(F.get("parts", F.lit(0)).alias("part"), F.col("first").alias("entry"), F.col("v").alias("u"), "ids")
-    visiting = routed.where("asked").select(F.explode("parts").alias("part"), "first", "v")
+    # Where the usual parts hold fewer vectors than are wanted, a query goes on to the next ones.
+    filled = {r["part"]: r["count"] for r in filed.groupBy("part").count().collect()}
+    held_by = F.lit([filled.get(p, 0) for p in range(1 << levels)])
+    before = F.aggregate(F.slice("parts", 1, F.col("place")), F.lit(0).cast("long"), lambda n, p: n + F.get(held_by, p))
+    visiting = (
+        routed.where("asked")
+        .select("first", "v", "parts", F.posexplode("parts").alias("place", "part"))
+        .where((F.col("place") < visits) | (before <= k))
+        .select("part", "first", "v")
+    )
     # Large parts, and many queries of one part, are cut into blocks that are compared two by two.
     blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
     cuts = durable(blocks(filed, "nr").join(blocks(visiting, "nq"), "part"))
@@ -210,13 +219,15 @@ def nearest_neighbours(
         for at in range(0, len(a), 500):
             some = a[at : at + 500]
             rough = sizes[None, :] - 2 * some @ b.T
-            # A few more than asked for, as the exact distance may order close ones differently.
-            few = min(k + 6, len(b))
-            close = np.argpartition(rough, few - 1, axis=1)[:, :few]
-            exact = np.sqrt(((b[close] - some[:, None, :]) ** 2).sum(axis=2))
-            for query, places, gaps in zip(asking["first"][at : at + 500].to_pylist(), close.tolist(), exact.tolist()):
-                best = sorted((g, i) for g, p in zip(gaps, places) for i in ids[p])[: k + 1]
-                found += [(query, i, g) for g, i in best]
+            last = min(k, len(b) - 1)
+            # All that may be as close as the last one wanted, up to the error of the rough distance.
+            bound = np.partition(rough, last, axis=1)[:, last] + 1e-12 * width * (sizes.max() + (some * some).sum(axis=1))
+            query, place = np.nonzero(rough <= bound[:, None])
+            exact = np.sqrt(((b[place] - some[query]) ** 2).sum(axis=1))
+            cuts = np.searchsorted(query, np.arange(len(some) + 1)).tolist()
+            for q, own in enumerate(map(slice, cuts, cuts[1:])):
+                best = sorted((g, i) for g, p in zip(exact[own].tolist(), place[own].tolist()) for i in ids[p])[: k + 1]
+                found += [(asking["first"][at + q].as_py(), i, g) for g, i in best]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
     where = ["part", "nr_at", "nq_at"]
