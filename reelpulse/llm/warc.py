@@ -41,7 +41,7 @@ from pyspark.sql.types import StructType
 
 from reelpulse.llm.common import durable
 
-MANIFEST = "_archives.json"
+MANIFEST = "_archives-"
 FILES_PER_TASK_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -134,13 +134,14 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Archives]:
         system, folder = _open_folder(self.path)
-        manifest = f"{folder}/{MANIFEST}"
-        if system.get_file_info(manifest).type == fs.FileType.File:
-            with system.open_input_stream(manifest) as f:
-                files = [(f"{folder}/{name}", size) for name, size in json.loads(f.read())]
-        else:
-            found = system.get_file_info(fs.FileSelector(folder, recursive=True))
-            files = [(f.path, f.size) for f in found if f.path.endswith((".warc", ".warc.gz"))]
+        found = system.get_file_info(fs.FileSelector(folder, recursive=True))
+        files = [(f.path, f.size) for f in found if f.path.endswith((".warc", ".warc.gz"))]
+        manifests = [f.path for f in found if f.base_name.startswith(MANIFEST)]
+        if manifests:  # files of a write that was not finished are in none of them
+            files = []
+            for manifest in manifests:
+                with system.open_input_stream(manifest) as f:
+                    files += [(f"{folder}/{name}", size) for name, size in json.loads(f.read())]
         groups: list[list[str]] = []
         room = 0
         for name, size in sorted(files):
@@ -217,7 +218,7 @@ class WarcWriter(DataSourceWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, folder = _open_folder(self.path)
         system.create_dir(folder, recursive=True)
-        with system.open_output_stream(f"{folder}/{MANIFEST}") as out:
+        with system.open_output_stream(f"{folder}/{MANIFEST}{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps([(m.file, m.size) for m in messages if m]).encode())
 
 
@@ -257,27 +258,34 @@ def page_records(
     )
     # Only payloads that repeat are looked up, and only their digests meet: pages are dealt out by their own key.
     repeated = firsts.where("n > 1").drop("n")
-    revisits = digests.join(repeated, "digest").where("page != first").groupBy("page").agg(F.first("first").alias("first"))
+    revisits = digests.join(repeated, "digest").where("page != first").groupBy("page", "digest").agg(F.first("first").alias("first"))
     urn = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     again = F.col("first").isNotNull()
-    return rows.join(revisits, "page", "left").select(
+    return rows.withColumn("digest", F.sha1("html")).join(revisits, ["page", "digest"], "left").select(
         urn(F.col("page")).alias("record_id"),
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         "target_uri",
         F.lit(date).alias("date"),
-        F.sha1("html").alias("payload_digest"),
+        F.col("digest").alias("payload_digest"),
         urn(F.col("first")).alias("refers_to"),
         F.octet_length("html").cast("long").alias("payload_bytes"),
         F.when(~again, F.encode("html", "UTF-8")).alias("payload"),
     )
 
 
+def _located(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system: a path without one belongs to the cluster's default, as everywhere in Spark."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def write_archives(records: DataFrame, folder: str) -> None:
+    """Add records to a folder of archives; those written before stay."""
     use_warc(records.sparkSession)
-    records.write.format("warc").mode("append").save(folder)
+    records.write.format("warc").mode("append").save(_located(records.sparkSession, folder))
 
 
 def read_archives(spark: SparkSession, folder: str, schema: str = SCHEMA) -> DataFrame:
     """Records of a folder of archives; a schema without ``payload`` leaves the payloads unread."""
     use_warc(spark)
-    return spark.read.format("warc").schema(schema).load(folder)
+    return spark.read.format("warc").schema(schema).load(_located(spark, folder))
