@@ -29,10 +29,15 @@ ORDER = 4
 DISCOUNT = 0.75
 MAX_TEXTS = 400  # labelled texts per language that the models are fitted to
 WORDS_AT_ONCE = 1 << 16
-_LETTERS = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text; numbers written with one sign, such as ½, are none."""
+    return [w for w in _WORD.findall(text) if w.isascii() or any(map(str.isalpha, w))]
+
+
 def _grams(words: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Place of each character in its word (0 is the mark before it), and the hashes of the n-grams that end there."""
     codes = np.frombuffer("".join([f"\x02{w}\x03" for w in words]).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
@@ -153,7 +158,7 @@ class LanguageModels:
         """Per text its cross-entropy per character under each language, and its number of characters."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.string()), "")))
         coded = split.flatten().dictionary_encode()
-        runs = [_LETTERS.findall(w) for w in coded.dictionary.to_pylist()]
+        runs = [_words(w) for w in coded.dictionary.to_pylist()]
         owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         flat = [w for r in runs for w in r]
         scores = np.zeros((len(runs) + 1, len(self.languages) + 1))
@@ -220,7 +225,7 @@ def fit_models(labelled: DataFrame, max_texts: int = MAX_TEXTS, text: str = "tex
         for part in parts:
             counts: Counter[tuple[str, str]] = Counter()
             for name, body in zip(part.column(0).to_pylist(), pc.utf8_lower(part.column(1)).to_pylist()):
-                counts.update([(name, w) for w in _LETTERS.findall(body)])
+                counts.update([(name, w) for w in _words(body)])
             names, found = zip(*counts) if counts else ((), ())
             yield pa.record_batch(
                 [pa.array(names, pa.string()), pa.array(found, pa.string()), pa.array(counts.values(), pa.int64())],

@@ -217,9 +217,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         F.col(text).cast("string").alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"),
     )
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups, out, buckets = 1 + size // GROUP_BYTES, 1 + size // (LEFT_OUT * GROUP_BYTES), 1 + size // BUCKET_BYTES
     left_out = F.col("learn") & (F.pmod(F.xxhash64("text"), F.lit(LEFT_OUT)) == 0)
+    length = F.octet_length("text")
+    # Copies of a text are left out together, so that part may be much larger than its usual share.
+    sizes = rows.agg(F.sum(length), F.sum(F.when(left_out, length))).first()
+    size, size_out = (n or 0 for n in sizes)
+    groups, out, buckets = 1 + size // GROUP_BYTES, 1 + size_out // GROUP_BYTES, 1 + size // BUCKET_BYTES
     deal = lambda n: F.pmod(F.xxhash64("id", "text"), F.lit(n))
     group = F.when(left_out, groups + deal(out)).otherwise(deal(groups))
     dealt = rows.select(group.alias("grp"), "id", "text", "learn")

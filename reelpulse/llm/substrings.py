@@ -13,7 +13,8 @@ documents share costs one entry per group. Lookups use short hashes, which can
 only add comparisons; windows are compared by hashes of 64 bits within a
 bucket.
 
-Defined results for odd rows: a null text has no words; documents shorter than
+Defined results for odd rows: a null text has no words; a row
+without an id comes before all others; documents shorter than
 a window keep all words; of repeated rows with one id the first in order of
 their text is the earlier; other columns of the input are ignored.
 """
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 GROUP_BYTES = 6 << 20
 BUCKET_WORDS = 1 << 21
 CHUNK_BYTES = 1 << 20
+NO_ID = -(1 << 63)  # stands for a missing id, which comes before all others
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -161,7 +163,8 @@ def _later_windows(table: pa.Table) -> pa.Table:
 
 def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: id, n_words, n_removed, and the kept words joined by one space."""
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    known = F.coalesce(F.col(key).cast("long"), F.lit(NO_ID))
+    rows = docs.select(known.alias("id"), F.col(text).cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_groups, buckets = 1 + size // GROUP_BYTES, 1 + size // (6 * BUCKET_WORDS)
     dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(n_groups)).alias("grp"), "id", "text")
@@ -243,4 +246,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
         dealt.groupBy("grp")
         .cogroup(later.groupBy("grp"))
         .applyInArrow(clean, "id long, n_words long, n_removed long, kept string")
+        .withColumn("id", F.nullif("id", F.lit(NO_ID)))
     )

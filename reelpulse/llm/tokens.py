@@ -22,7 +22,7 @@ WORDS_AT_ONCE = 100_000
 
 
 class TextEncoder:
-    """Encodes texts with the tokenizer of a JSON file; no special tokens are added or recognised.
+    """Encodes texts with the tokenizer of a JSON file; no special tokens are added, those written in a text count.
 
     Texts repeat their words a lot. With a byte-level tokenizer a word after a
     single space has the same ids everywhere, so each distinct word of a batch
@@ -33,17 +33,18 @@ class TextEncoder:
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.words = None
         split = spec.get("pre_tokenizer") or {}
         plain = not spec.get("normalizer") and spec["model"].get("type") == "BPE"
+        self.special = [t["content"] for t in spec.get("added_tokens", [])]
+        # A special token with a space in it would be torn apart.
+        plain = plain and not any(" " in s for s in self.special)
         if plain and split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space"):
-            special = {t["content"] for t in spec.get("added_tokens", [])}
             byte_of = self._byte_letters()
             ranks = {
                 bytes(byte_of[c] for c in token): rank
                 for token, rank in spec["model"]["vocab"].items()
-                if token not in special
+                if token not in self.special
             }
             self.words = tiktoken.Encoding(
                 "words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
@@ -81,6 +82,8 @@ class TextEncoder:
         coded = split.flatten().dictionary_encode()
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         plain = np.array([_PLAIN_WORD.fullmatch(w) is not None for w in words], dtype=bool)
+        for special in self.special:
+            plain &= ~pc.match_substring(coded.dictionary, special).to_numpy(zero_copy_only=False)
         ids: list[bytes | None] = [None] * len(words)
         known = np.flatnonzero(plain).tolist()
         for k, data in zip(known, self._encoded_words([words[k] for k in known])):

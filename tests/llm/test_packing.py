@@ -22,7 +22,6 @@ TOKENIZERS = os.environ["TOKENIZER_DIR"]
 def test_ids_equal_the_tokenizers(name):
     path = os.path.join(TOKENIZERS, name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "\t", "a", "Bc", "'s", "12", "!", "é", "\xa0", "語", "<|endoftext|>", "\x1c"]
     texts = [None, "", " ", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500))]

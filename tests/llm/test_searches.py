@@ -67,6 +67,10 @@ def test_neighbours(spark, monkeypatch):
         assert np.allclose([s for s, _ in found], gaps[[i for _, i in found]])
         hits += len({i for _, i in found} & set(best))
     assert hits >= 0.9 * 10 * len(got)
+    # Vectors at the same distance: the smallest ids count.
+    ring = spark.createDataFrame([(k, [float(k == j) for j in range(64)]) for k in range(64)], vectors.schema)
+    tied = neighbours.nearest_neighbours(ring, F.col("vec_id") == 5).orderBy("rank").collect()
+    assert [r.id for r in tied] == [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]
     few = vectors.where("vec_id < 4 or vec_id >= 9000")
     assert neighbours.nearest_neighbours(few, F.col("vec_id") == 0).count() == 3
     assert neighbours.nearest_neighbours(vectors.where("false"), F.lit(True)).count() == 0
@@ -93,6 +97,10 @@ def test_archives_round_trip(spark, compression):
     assert bytes(got[urn(3)].payload).decode() == "<p>é</p>" and got[urn(3)].target_uri == "http://b.example/x y"
     wanted = read_archives(spark, folder).where("record_type = 'response' and target_uri = 'u'")
     assert [r.record_id for r in wanted.collect()] == [urn(8)]
+    twice = [(5, "http://c.example/", "<p>new</p>"), (5, "http://d.example/", "<p>new</p>!"), (3, "e", "<p>new</p>!")]
+    write_archives(page_records(spark.createDataFrame(twice, table.schema)), folder)
+    both = read_archives(spark, folder).collect()
+    assert len(both) == 8 and {bytes(r.payload).decode() for r in both if r.record_type == "response"} >= {"<p>new</p>", "<p>new</p>!"}
     empty = new_folder(spark, "archives-test")
     write_archives(page_records(table.where("false")), empty)
     assert read_archives(spark, empty).count() == 0
@@ -106,7 +114,7 @@ def test_the_mix_meets_its_targets(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(k, "rude" if k % 3 == 0 else "good") for k in range(0, 600, 2)], "doc_id long, domain string")
     mix = mix_documents(docs, labels, {"good": 0.9, "rude": 0.1}).collect()
     total = sum(r.rate * r.tokens for r in mix)
-    assert abs(sum(r.rate * r.tokens * r.posterior[1] for r in mix) / total - 0.1) < 0.01
+    assert abs(sum(r.rate * r.tokens * r.posterior[1] for r in mix) / total - 0.1) < 0.001
     assert all(r.copies == 1 for r in mix if r.id % 3)
     assert 0.1 < sum(r.copies for r in mix if r.id % 3 == 0) / 200 < 0.35
     # A target for text that does not occur leaves the rest as it is.
