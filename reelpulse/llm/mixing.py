@@ -123,43 +123,48 @@ def domain_posteriors(
 
 
 def fit_rates(
-    members: DataFrame, targets: tuple[float, ...], most: float = 1.0, tolerance: float = 1e-3, max_steps: int = 24
+    members: DataFrame,
+    targets: tuple[float, ...],
+    most: float = 1.0,
+    given_up: float = 0.05,
+    tolerance: float = 1e-3,
+    max_steps: int = 24,
 ) -> DataFrame:
     """Adds a ``rate`` in [0, ``most``] to rows with ``tokens`` and ``posterior``.
 
-    The domain with the largest target share is read as often as the targets
-    allow, up to ``most`` times, and the others in proportion; one with too few
-    tokens for that is read ``most`` times as well. Steps are scaled by the overlap
-    of the domains in the documents that are still read, which makes a handful
-    enough; they end when no domain moves by ``tolerance`` of its target.
+    The domain with the largest target share is read ``most`` times, and the
+    others in proportion; one with too few tokens for that is read ``most``
+    times as well. Documents belong to several domains, so reading less of one
+    also takes from the main one: up to the part ``given_up`` of it, the others
+    follow; beyond that the shares come as near as they can. Steps are scaled by
+    the domains' overlap; they end when no domain moves by ``tolerance`` of its
+    target.
     """
     n, goal = len(targets), np.array(targets, dtype=float) / sum(targets)
     members = durable(members.withColumn("rate", F.lit(1.0)))
     part = lambda k: F.col("tokens") * F.col("posterior")[k]
-
-    def sums(rate: Column) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of each domain as they are read, and what domains share in documents that are read at all."""
-        read = F.when(rate > 0, 1.0).otherwise(0.0)
-        shared = [F.sum(part(j) * F.col("posterior")[k] * read) for j in range(n) for k in range(n)]
-        found = members.agg(*[F.coalesce(c, F.lit(0.0)) for c in [*[F.sum(part(k) * rate) for k in range(n)], *shared]]).first()
-        return np.array(found[:n]), np.array(found[n:]).reshape(n, n)
-
-    mass, overlap = sums(F.lit(1.0))
+    sums = members.agg(
+        *[F.coalesce(F.sum(part(k)), F.lit(0.0)) for k in range(n)],
+        *[F.coalesce(F.sum(part(j) * F.col("posterior")[k]), F.lit(0.0)) for j in range(n) for k in range(n)],
+    ).first()
+    mass = np.array(sums[:n])
     if not mass.sum():
         return members
     main, steps = int(goal.argmax()), []
+    overlap = np.array(sums[n:]).reshape(n, n) + 1e-4 * mass.sum() * np.eye(n)
     reached, before, wanted, scale = mass, np.full(n, np.inf), most * mass, most * mass[main]
     for taken in range(max_steps):
         if (np.abs(reached - before) <= tolerance * wanted).all():
             break
-        # Reading less of another domain also takes from the main one; the others then follow it.
-        scale = min(scale, reached[main]) if taken else scale
+        if taken:
+            scale = max(min(scale, reached[main]), (1 - given_up) * most * mass[main])
         wanted, before = np.minimum(scale / goal[main] * goal, most * mass), reached
-        ridge = np.diag(1e-4 * np.diag(overlap) + 1e-9 * mass.sum())
-        steps.append(np.linalg.solve(overlap + ridge, wanted - reached))
+        # Rates that are held at a bound do not move, so the others go half as far again.
+        steps.append(1.5 * np.linalg.solve(overlap, wanted - reached))
         if len(steps) == 8:  # keeps the expression short
             members, steps = durable(members.withColumn("rate", _from(F.col("rate"), steps, most))), []
-        reached, overlap = sums(_from(F.col("rate"), steps, most))
+        rate = _from(F.col("rate"), steps, most)
+        reached = np.array(members.agg(*[F.sum(part(k) * rate) for k in range(n)]).first())
     return members.withColumn("rate", _from(F.col("rate"), steps, most))
 
 
