@@ -57,7 +57,7 @@ LICENSES = {
     "ecl-2.0": ("educational", "educational community license(?: v(?:ersion)?)?(?: 2 0)?", "ecl 2 0"),
     "epl-1.0": ("eclipse", "eclipse public license(?: v(?:ersion)?)? ?1 0", "epl 1 0"),
     "epl-2.0": ("eclipse", "eclipse public license(?: v(?:ersion)?)?(?: ?2 0)?", "epl 2 0"),
-    "eupl-1.2": ("european", "european union public licen[cs]e(?: 1 2)?", "eupl(?: 1 2)?"),
+    "eupl-1.2": ("european", "european union public license(?: 1 2)?", "eupl(?: 1 2)?"),
     "gfdl-1.3": ("documentation", "(?:gnu )?free documentation license(?: version)?(?: 1 3)?", "gfdl(?: 1 3)?"),
     "gpl-2.0": ("public", "(?:gnu )?general public license v(?:ersion )?2(?: 0)?", "gpl ?v?2(?: 0)?(?: only| or later)?"),
     "gpl-3.0": ("public", "(?:gnu )?general public license v(?:ersion )?3(?: 0)?", "gpl ?v?3(?: 0)?(?: only| or later)?"),
@@ -83,15 +83,16 @@ LICENSES = {
     "zpl-2.1": ("zope", "zope public license(?: 2 1)?", "zpl 2 1"),
 }
 
-_UNDER = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of )?(?:the )?"
+_UNDER = "(?:licensed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of )?(?:the )?"
 
 # Rank, confidence and pattern of the forms a licence is named in, and what any text with the form holds.
 FORMS = (
     (4, 1.0, "spdx license identifier {short}", b"spdx"),
     (3, 0.95, _UNDER + "{name}", b" under "),
-    (3, 0.95, _UNDER + "{short}(?: licen[cs]e)?", b" under "),
+    (3, 0.95, _UNDER + "{short}(?: license)?", b" under "),
     (3, 0.9, "(?:subject to|governed by|covered by|permitted by) (?:the )?(?:terms of )?(?:the )?{name}", b" "),
-    (2, 0.85, "opensource org licen[cs]es {short}", b"opensource"),
+    (2, 0.85, "opensource org licenses? {short}", b"opensource"),
+    (2, 0.8, "license(?: id| name| type| expression)? {short}", b"license "),
     (1, 0.6, "{name}", b""),
 )
 
@@ -101,7 +102,10 @@ _BSD_GRANT = "redistribution and use in source and binary forms"
 _BSD_NAMES = "(?: [^ ]+){1,60}? to endorse or promote products"
 _ISC_GRANT = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
 
-# Label, keyword and pattern of the grants and conditions of licences whose texts need not name them.
+_BY_FSF = "(?:gnu )?{} as published by the free software foundation(?: either)? version {}(?: of the license)?(?: or at your option any later version)?"
+_CC = "creativecommons org licenses {}(?: [1234] [05])?"
+
+# Label, keyword and pattern of the notices, grants and conditions by which licences are known without their short names.
 # Of two that begin alike the longer one counts, and of two that are equally long the first.
 TEXTS = (
     ("mit-0", "hereby", _MIT_COPY + "(?: [^ ]+){1,40}? furnished to do so the software is provided"),
@@ -121,10 +125,45 @@ TEXTS = (
     ("apache-2.0", "hereby", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("zlib", "liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("gpl-2.0", "foundation", _BY_FSF.format("general public license", "2")),
+    ("gpl-3.0", "foundation", _BY_FSF.format("general public license", "3")),
+    ("lgpl-2.1", "foundation", _BY_FSF.format("lesser general public license", "2 1")),
+    ("lgpl-3.0", "foundation", _BY_FSF.format("lesser general public license", "3")),
+    ("agpl-3.0", "foundation", _BY_FSF.format("affero general public license", "3")),
+    ("gpl-3.0", "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3.0", "copyleft", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl-3.0", "incorporates", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("gpl-2.0", "guarantee", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gfdl-1.3", "functional", "the purpose of this license is to make a manual textbook or other functional and useful document free"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2.0", "eclipse", "made available under the terms of the eclipse public license(?: v)? 2 0"),
+    ("epl-1.0", "eclipse", "made available under the terms of the eclipse public license v1 0"),
+    ("cddl-1.0", "development", "subject to the terms of the common development and distribution license"),
+    ("ofl-1.1", "worldwide", "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects"),
+    ("artistic-2.0", "artistic", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed preamble this license establishes the terms under which a given free software package"),
+    ("wtfpl", "want", "you just do what the f[a-z]* you want to"),
+    ("cc0-1.0", "waive", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("cc0-1.0", "creativecommons", "creativecommons org publicdomain zero 1 0"),
+    ("cc-by", "creativecommons", _CC.format("by")),
+    ("cc-by-sa", "creativecommons", _CC.format("by sa")),
+    ("cc-by-nd", "creativecommons", _CC.format("by nd")),
+    ("cc-by-nc", "creativecommons", _CC.format("by nc")),
+    ("cc-by-nc-sa", "creativecommons", _CC.format("by nc sa")),
+    ("cc-by-nc-nd", "creativecommons", _CC.format("by nc nd")),
+    ("gpl-3.0", "gnu org", "gnu org licenses gpl 3 0(?: en)?(?: html| txt)?"),
+    ("agpl-3.0", "gnu org", "gnu org licenses agpl 3 0(?: en)?(?: html| txt)?"),
+    ("lgpl-3.0", "gnu org", "gnu org licenses lgpl 3 0(?: en)?(?: html| txt)?"),
+    ("apache-2.0", "apache org", "apache org licenses license 2 0(?: html| txt)?"),
+    ("mpl-2.0", "mozilla org", "mozilla org mpl 2 0"),
+    ("bsl-1.0", "boost", "boost org license_? ?1_? ?0 txt"),
 )
 
 # A text with none of these holds no licence statement.
-GATE = (b"licen", b" under ", b"cc0", b"creative", b"attribution", b"hereby", b"redistribution", b"unencumbered", b"liable")
+GATE = (
+    b"licen", b" under ", b"cc0", b"creative", b"attribution", b"hereby", b"redistribution", b"unencumbered", b"liable",
+    b"mozilla org", b"you just do", b" or ",
+)
 
 
 @dataclass(frozen=True)
@@ -149,6 +188,11 @@ def _signatures() -> tuple[Signature, ...]:
 
 
 SIGNATURES = _signatures()
+# A choice of identifiers, such as "MIT OR Apache-2.0", states its licences without any other word.
+CHOSEN = [Signature(label, b"", b"", 2, 0.8, re.compile(short.encode())) for label, (_, _, short) in LICENSES.items()]
+_ANY = b"(?:" + b"|".join(s.pattern.pattern for s in CHOSEN) + b")(?![^ ])"
+_OTHER_CHOICE = re.compile(b" or (?=" + _ANY + b")")
+_CHOICE = re.compile(b"(?<![^ ])" + _ANY + b"(?: or " + _ANY + b")+")
 LEADS = {s.lead for s in SIGNATURES}
 _BASE = re.compile(b"(?<![^ ])(?:" + b"|".join(BASE_PHRASES) + b")(?![^ ])")
 # Upper-case ASCII letters become lower case, ASCII characters that are in no word a space.
@@ -159,7 +203,13 @@ _TO_WORDS = bytes(
 
 def detections(words: bytes) -> list[tuple[int, int, Signature]]:
     """Findings (start, end, signature) in joined words that lie in no other of the same or a higher rank."""
+    words = words.replace(b"licence", b"license")  # as long, so places stay the same
     found = []
+    for choice in _CHOICE.finditer(words) if _OTHER_CHOICE.search(words) else ():
+        at = choice.start()
+        for part in choice[0].split(b" or "):
+            found += [(at, at + len(part), s) for s in CHOSEN if s.pattern.fullmatch(part)]
+            at += len(part) + 4
     leads = {lead for lead in LEADS if lead in words}
     for s in SIGNATURES:
         if s.lead in leads and s.keyword in words:

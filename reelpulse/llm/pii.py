@@ -173,10 +173,14 @@ class SpanField:
                 previous = best[done - 1] + self.next[:, OTHER]
                 best[done, OTHER], back[done, OTHER, :2] = previous.max(), (done - 1, previous.argmax())
 
+        # A segment that scores less than this loses to the same pieces without a label, whatever lies around it.
+        gain = self.next[:, :OTHER] - self.next[:, OTHER:]
+        after = (self.next[:OTHER] - self.next[OTHER]).max(axis=1)
+        least, plain = -gain.max(axis=0) - np.maximum(after, 0), self.next[OTHER, OTHER]
         some = False
         for first, end, start, stop, features in _segments(text, pieces):
             scores = self.scores(features)
-            if scores.max() > -4:
+            if (scores >= least + (end - first - 1) * plain).any():
                 some = True
                 go_on(first)
                 ways = best[first][:, None] + self.next[:, :OTHER]

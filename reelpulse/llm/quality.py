@@ -19,13 +19,20 @@ BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 REPEAT_WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish, counted in lower case only.
+# Frequent function words of languages in Latin script, counted in lower case only.
 STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for", "was", "with",
-    "der", "die", "das", "und", "den", "mit", "von", "ist", "nicht", "ein",
-    "le", "la", "les", "de", "et", "des", "un", "une", "que", "pour",
-    "el", "los", "y", "en", "se", "por", "con", "no", "una", "su",
+    "the", "of", "and", "to", "in", "is", "that", "for", "was", "with",  # English
+    "der", "die", "das", "und", "den", "mit", "von", "ist", "nicht", "ein",  # German
+    "le", "la", "les", "de", "et", "des", "un", "une", "que", "pour",  # French
+    "el", "los", "y", "en", "se", "por", "con", "no", "una", "su",  # Spanish
+    "il", "di", "che", "non", "per", "del", "sono", "gli", "nel", "della",  # Italian
+    "os", "do", "da", "em", "um", "uma", "para", "com", "dos", "mais",  # Portuguese
+    "het", "een", "van", "dat", "op", "niet", "zijn", "voor", "met", "aan",  # Dutch
+    "och", "att", "det", "som", "av", "till", "inte", "har", "og", "ikke",  # Swedish, Danish and Norwegian
+    "nie", "na", "jest", "się", "że", "jak", "je", "že", "si", "ve",  # Polish and Czech
+    "bir", "bu", "çok", "için", "ja", "ei", "az", "egy", "hogy", "nem",  # Turkish, Finnish and Hungarian
 )
+OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}]]"
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,7 @@ class Rule:
 
 
 # Ratios are per word, but for the line ratios, which are per line with a word.
+# Texts mostly in another script than Latin have no stop-word ratio and cannot break its rule.
 RULES = (
     Rule("word_length", "mean_word_length", 2.0, 20.0),
     Rule("symbols", "symbol_ratio", high=0.3),
@@ -125,6 +133,7 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         count("!").alias("n_exclamations"),
         count(r"(?:^|[\x20\x09-\x0D])\p{Lu}{2,}(?![\p{Ll}])").alias("n_capital_words"),
         F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        count(OTHER_SCRIPT).alias("n_other_script"),
         count(r"(?:\.\.\.|\x{2026})[\x20\x09\x0B-\x0D]*(?:\n|$)").alias("n_ellipsis_lines"),
     )
 
@@ -146,7 +155,7 @@ def quality_verdicts(
         "symbol_ratio": per_word("n_symbols"),
         "exclamation_ratio": per_word("n_exclamations"),
         "capital_word_ratio": per_word("n_capital_words"),
-        "stop_word_ratio": per_word("n_stop_words"),
+        "stop_word_ratio": F.when(2 * F.col("n_other_script") <= F.col("word_chars"), per_word("n_stop_words")),
         "duplicate_line_ratio": per_line("n_dup_lines"),
         "ellipsis_line_ratio": per_line("n_ellipsis_lines"),
     }

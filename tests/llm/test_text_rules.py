@@ -4,13 +4,27 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
+import numpy as np
 import pytest
 
 from reelpulse.llm.langid import UNKNOWN, fit_models, identify_languages
 from reelpulse.llm.licenses import SIGNATURES, scan_licenses, scan_text
-from reelpulse.llm.pii import base_spans, find_personal_data, luhn, mask_personal_data, personal_spans, trained_field
+from reelpulse.llm.pii import (
+    KINDS,
+    OTHER,
+    PIECE,
+    SpanField,
+    _segments,
+    base_spans,
+    find_personal_data,
+    luhn,
+    mask_personal_data,
+    personal_spans,
+    trained_field,
+)
 from reelpulse.llm.quality import passing_documents, quality_verdicts
 
 PROSE = "the people of the town went to the river and sat in the shade of an old tree"
@@ -44,6 +58,20 @@ def test_quality_measures_equal_their_definition(spark, odd_docs, no_docs):
     assert quality_verdicts(no_docs).count() == 0
 
 
+def test_clean_text_of_many_languages_is_kept(spark):
+    texts = [
+        "Весной река поднялась выше обычного, и жители деревни несколько дней переносили вещи из нижних домов на холм, "
+        "где стояла старая школа с широкими окнами и большим садом вокруг.",
+        "Το πρωί ο ήλιος φώτισε το λιμάνι και οι ψαράδες γύρισαν με τις βάρκες τους, ενώ τα παιδιά έτρεχαν στην ακτή "
+        "και φώναζαν στους γονείς τους να έρθουν κοντά.",
+        "Wiosną rzeka podniosła się wyżej niż zwykle i mieszkańcy wsi przez kilka dni nosili rzeczy na wzgórze, na którym "
+        "stoi stara szkoła, bo nie chcieli niczego stracić.",
+        " ".join(f"qx{k}zv" for k in range(40)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.broken_rules for r in quality_verdicts(docs).orderBy("doc_id").collect()] == [[], [], [], ["stop_words"]]
+
+
 def plain_base_spans(text: str) -> list:
     out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
@@ -82,6 +110,35 @@ def test_the_field_adds_spans_and_masks_them(spark):
     assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == ["to [email], thanks", None]
 
 
+def test_the_field_finds_the_best_of_all_labellings():
+    """Against a search through every way to cut and label short texts, also with other weights between labels."""
+    rng, trained = random.Random(3), trained_field()
+    field = SpanField()
+    field.weights = trained.weights
+    parts = ["call", "017", "555-0188", "jo", "at", "dot", "example", "com", "token", "a1b2c3d4e5f6a7b8c9d0", "@x", "7", "12.5"]
+    for turn in range(150):
+        field.next = trained.next + (turn % 3) * np.random.default_rng(turn).normal(size=trained.next.shape)
+        text = " ".join(rng.choices(parts, k=6))
+        pieces = [m.span() for m in PIECE.finditer(text)]
+        starting = defaultdict(list)
+        for first, end, start, stop, features in _segments(text, pieces):
+            starting[first].append((end, start, stop, field.scores(features)))
+
+        def best(at: int, before: int) -> tuple[float, list]:
+            if at == len(pieces):
+                return 0.0, []
+            value, rest = best(at + 1, OTHER)
+            ways = [(value + field.next[before, OTHER], rest)]
+            for end, start, stop, scores in starting[at]:
+                for kind in range(OTHER):
+                    value, rest = best(end, kind)
+                    ways.append((value + scores[kind] + field.next[before, kind], [(KINDS[kind], start, stop), *rest]))
+            return max(ways, key=lambda w: w[0])
+
+        best = cache(best)
+        assert field.decode(text, pieces) == best(0, OTHER)[1]
+
+
 def test_the_field_sees_personal_data_whole_wherever_it_lies():
     # Made-up secrets and a made-up number.
     secret, field = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f", trained_field()
@@ -106,6 +163,35 @@ def test_licences(odd_docs, no_docs):
     assert scan_licenses(odd_docs).count() == odd_docs.count() and scan_licenses(no_docs).count() == 0
 
 
+def test_licences_equal_their_definition():
+    rng, phrases = random.Random(8), {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    parts = ["MIT", "mit", "license", "License", "apache", "general", "public", "é", " ", ", ", "\n", "x", "-", " or "]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 30)))
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(k, label) for k in range(len(words)) for p, label in phrases.items() if words[k : k + len(p.split())] == p.split()]
+        at, labels = [k for k, _ in places], sorted({label for _, label in places})
+        got = scan_text(text)
+        assert got[:5] == (len(words), len(at), min(at, default=None), max(at, default=None), ",".join(labels))
+        assert set(labels) <= set(got[5].split(",")) and 0 <= got[6] <= 1
+
+
+def test_licences_in_package_files_and_notices():
+    texts = {
+        "license: MIT": "mit",
+        '"license": "Apache-2.0"': "apache-2.0",
+        "MIT Licence": "mit",
+        "MIT OR Apache-2.0": "apache-2.0,mit",
+        "license = BSD-3-Clause or ISC or Zlib": "bsd-3-clause,isc,zlib",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.": "gpl,gpl-3.0",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    }
+    assert {t: scan_text(t)[5] for t in texts} == texts
+    assert scan_text("Take it or leave it, now or later, under cover or not.")[5:] == ("", 0.0)
+
+
 def test_licences_by_identifier_and_by_their_texts():
     texts = {
         "Licensed under CC BY-NC 4.0.": "cc-by-nc",
