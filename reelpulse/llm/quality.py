@@ -32,7 +32,6 @@ STOP_WORDS = (
     "nie", "na", "jest", "się", "że", "jak", "je", "že", "si", "ve",  # Polish and Czech
     "bir", "bu", "çok", "için", "ja", "ei", "az", "egy", "hogy", "nem",  # Turkish, Finnish and Hungarian
 )
-OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}]]"
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,8 @@ class Rule:
 
 
 # Ratios are per word, but for the line ratios, which are per line with a word.
-# Texts mostly in another script than Latin have no stop-word ratio and cannot break its rule.
+# Texts in another script than Latin have no stop-word ratio and cannot break its rule. Their
+# letters take two bytes or more each; in Latin script few letters do.
 RULES = (
     Rule("word_length", "mean_word_length", 2.0, 20.0),
     Rule("symbols", "symbol_ratio", high=0.3),
@@ -133,7 +133,7 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         count("!").alias("n_exclamations"),
         count(r"(?:^|[\x20\x09-\x0D])\p{Lu}{2,}(?![\p{Ll}])").alias("n_capital_words"),
         F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
-        count(OTHER_SCRIPT).alias("n_other_script"),
+        (F.octet_length("body") - F.length("body")).cast("long").alias("n_further_bytes"),
         count(r"(?:\.\.\.|\x{2026})[\x20\x09\x0B-\x0D]*(?:\n|$)").alias("n_ellipsis_lines"),
     )
 
@@ -155,7 +155,7 @@ def quality_verdicts(
         "symbol_ratio": per_word("n_symbols"),
         "exclamation_ratio": per_word("n_exclamations"),
         "capital_word_ratio": per_word("n_capital_words"),
-        "stop_word_ratio": F.when(2 * F.col("n_other_script") <= F.col("word_chars"), per_word("n_stop_words")),
+        "stop_word_ratio": F.when(2 * F.col("n_further_bytes") <= F.col("word_chars"), per_word("n_stop_words")),
         "duplicate_line_ratio": per_line("n_dup_lines"),
         "ellipsis_line_ratio": per_line("n_ellipsis_lines"),
     }
