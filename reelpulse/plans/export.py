@@ -4,7 +4,9 @@ Each report is written with ``partitionBy`` on its project name, with
 dynamic partition overwrite, so a rerun replaces exactly the project
 folders it writes and leaves the others alone. The project column stays in
 the records too, so a folder read back gives the rows unchanged (names with
-spaces or accents included).
+spaces or accents included). The records repeat their field names and most of
+their values, so the files are compressed with gzip, to about a tenth; web
+servers hand such files out as they are and browsers unpack them.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ def export_report(df: DataFrame, out_root: str, report: str) -> DataFrame:
         .partitionBy(PROJECT_FOLDER)
         .option("timestampNTZFormat", EXACT_TIME)
         .option("timestampFormat", EXACT_TIME)
+        .option("compression", "gzip")
         .json(path)
     )
     schema = StructType(df.schema.fields + [StructField(PROJECT_FOLDER, StringType())])

@@ -9,7 +9,7 @@ import pytest
 from studio import small_studio
 from support import assert_rows_close, spark_rows
 from reelpulse.operators.relations import write_shared_tasks
-from reelpulse.plans import artists, comments, shots
+from reelpulse.plans import artists, comments, export, shots
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +43,10 @@ def test_shared_tasks_without_a_layout_by_project(studio, scratch_dir):
     plain = write_shared_tasks(studio, f"{scratch_dir}/plain", by_project=False)
     assert glob.glob(f"{scratch_dir}/by_project/project_id=*") and not glob.glob(f"{scratch_dir}/plain/project_id=*")
     assert_rows_close(spark_rows(plain.select(*laid_out.columns)), spark_rows(laid_out))
+
+
+def test_exported_records_are_compressed(studio, scratch_dir):
+    report = artists.artist_report(studio)
+    back = export.export_report(report, scratch_dir, "artist_data")
+    assert {file[-8:] for file in back.inputFiles()} == {".json.gz"}
+    assert_rows_close(spark_rows(back.select(*report.columns)), spark_rows(report))
