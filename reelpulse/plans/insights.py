@@ -305,9 +305,11 @@ def artist_daily_load(t: Tracker) -> DataFrame:
 
     Each task's estimate is split evenly over the calendar days from its
     start day to its due day (both included); tasks without both dates, or
-    due before they start, are left out. The explode is bounded by each
-    task's own span, and the per-(person, day) sums aggregate map-side, so a
-    heavily assigned person costs one row per partition and day.
+    due before they start, are left out. Tasks of one person with the same span
+    are added up before they are spread, so a heavily assigned person has no more
+    rows on a day than there are spans. Hardly any two of the spread rows in one
+    task of Spark share person and day, so they are dealt out by these before
+    they are added up: sums held before that would take memory for every row.
     """
     rows = (
         open_scheduled_tasks(t)
@@ -317,13 +319,13 @@ def artist_daily_load(t: Tracker) -> DataFrame:
     )
     assigned = rows.withColumn("person_id", F.explode(F.array_distinct("assignees")))
     span = F.datediff("last_day", "first_day") + 1
-    spread = assigned.select(
-        "person_id",
-        F.explode(F.sequence("first_day", "last_day")).alias("day"),
-        (F.coalesce(estimate_days("estimation"), F.lit(0.0)) / span).alias("share"),
+    spans = assigned.groupBy("person_id", "first_day", "last_day").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum(F.coalesce(estimate_days("estimation"), F.lit(0.0)) / span).alias("share"),
     )
-    sums = spread.groupBy("person_id", "day").agg(
-        F.count(F.lit(1)).alias("tasks"), F.sum("share").alias("estimate_days")
+    spread = spans.select("person_id", F.explode(F.sequence("first_day", "last_day")).alias("day"), "tasks", "share")
+    sums = spread.repartition("person_id", "day").groupBy("person_id", "day").agg(
+        F.sum("tasks").alias("tasks"), F.sum("share").alias("estimate_days")
     )
     return sums.join(people(t), "person_id").select("person_id", "artist", "day", "tasks", "estimate_days")
 
