@@ -66,7 +66,7 @@ def test_earliest_finish(spark, studio):
     ]
     friday = dt.date(2025, 6, 6)
     lengths = spark.createDataFrame([(n,) for n in (0.0, 1.0, 1.5, 5.0, 6.0, 7.0)], "n double")
-    got = [r[0].day for r in lengths.select(planning._workday(friday, F.col("n"))).collect()]
+    got = [r[0].day for r in lengths.select(planning.workday(friday, F.col("n"))).collect()]
     assert got == [6, 6, 9, 12, 13, 16]
 
 
